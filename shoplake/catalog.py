@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import cleaning, reports, summaries
-from shoplake.sources import tables
+from shoplake.operators import cleaning, quality, reports, summaries
+from shoplake.sources import feed, tables
 
 
 def clean_shop_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,3 +58,44 @@ def user_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def value_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.value_tiers(clean_shop_events(spark, source_dir))
+
+
+def clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean detail table, without storing it; see ``plans.layers`` for the stored build."""
+    return clean_shop_events(spark, source_dir)
+
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.table_profile(tables.shop_events(spark, source_dir))
+
+
+def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_profile(tables.shop_events(spark, source_dir))
+
+
+def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.cleaning_audit(tables.shop_events(spark, source_dir))
+
+
+def rejected_row_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rejected_row_reasons(tables.shop_events(spark, source_dir))
+
+
+def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_conflicts(tables.shop_events(spark, source_dir))
+
+
+def late_file_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_file_rows(tables.shop_events(spark, source_dir))
+
+
+def land_raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.land_raw_events(tables.feed_lines(spark, source_dir))
+
+
+def quarantine_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.quarantine_feed_lines(tables.feed_lines(spark, source_dir))
+
+
+def feed_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.feed_file_report(tables.feed_lines(spark, source_dir))
