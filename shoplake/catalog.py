@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import cleaning, quality, reports, summaries
-from shoplake.sources import feed, tables
+from shoplake.plans import checks, layers
+from shoplake.sources import feed, storage, tables
+from shoplake.sources.workspace import new_work_dir
 
 
 def clean_shop_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,3 +101,42 @@ def quarantine_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.feed_file_report(tables.feed_lines(spark, source_dir))
+
+
+def stored_clean_table(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    """Clean ``shop_events`` into a fresh partitioned table; returns its folder."""
+    path = new_work_dir(spark, purpose) + "/dwd/user_behavior_clean"
+    layers.write_clean(spark, tables.shop_events(spark, source_dir), path)
+    return path
+
+
+def build_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole warehouse build from ``shop_events`` as the landed raw table."""
+    root = new_work_dir(spark, "warehouse")
+    return layers.build_layers(spark, tables.shop_events(spark, source_dir), root)
+
+
+def build_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean_path = stored_clean_table(spark, source_dir, "summaries")
+    return layers.build_summaries(spark, clean_path, clean_path.rsplit("/dwd/", 1)[0])
+
+
+def build_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean_path = stored_clean_table(spark, source_dir, "reports")
+    return layers.build_reports(spark, clean_path, clean_path.rsplit("/dwd/", 1)[0]).tables
+
+
+CLEAN_MONTH = (2023, 11)
+
+
+def read_clean_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """November 2023 of the stored clean table, read from that partition only."""
+    clean_path = stored_clean_table(spark, source_dir, "clean-month")
+    return storage.read_clean_month(spark, clean_path, *CLEAN_MONTH)
+
+
+def layer_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks over the stored clean table; raises when any check fails."""
+    clean_path = stored_clean_table(spark, source_dir, "consistency")
+    result = checks.layer_consistency(storage.partitioned_scan(spark, clean_path))
+    return checks.require_consistent(spark.createDataFrame(result.collect(), result.schema))
