@@ -60,8 +60,7 @@ def utc_month_start(ts: Column | str) -> Column:
 
 def utc_month_label(ts: Column | str) -> Column:
     """'YYYY-MM' of the instant's UTC month."""
-    d = utc_date(ts)
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    return F.date_format(utc_date(ts), "yyyy-MM")
 
 
 def iso_weekday(date: Column | str) -> Column:
