@@ -11,7 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import cleaning, quality, reports, summaries
+from shoplake.operators import (
+    brands,
+    categories,
+    cleaning,
+    customers,
+    funnels,
+    history,
+    prices,
+    quality,
+    reports,
+    sessions,
+    sketches,
+    summaries,
+    trends,
+)
 from shoplake.plans import checks, layers
 from shoplake.sources import feed, storage, tables
 from shoplake.sources.workspace import new_work_dir
@@ -140,3 +154,151 @@ def layer_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     clean_path = stored_clean_table(spark, source_dir, "consistency")
     result = checks.layer_consistency(storage.partitioned_scan(spark, clean_path))
     return checks.require_consistent(spark.createDataFrame(result.collect(), result.schema))
+
+
+def monthly_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnels.monthly_funnel(clean_shop_events(spark, source_dir))
+
+
+def category_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnels.category_funnel(clean_shop_events(spark, source_dir))
+
+
+def ordered_product_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnels.ordered_product_funnel(clean_shop_events(spark, source_dir))
+
+
+def cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnels.cart_abandonment(clean_shop_events(spark, source_dir))
+
+
+def time_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnels.time_to_purchase(clean_shop_events(spark, source_dir))
+
+
+def product_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnels.product_conversion(clean_shop_events(spark, source_dir))
+
+
+def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.daily_revenue_trend(clean_shop_events(spark, source_dir))
+
+
+def active_users_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.active_users_rolling(clean_shop_events(spark, source_dir))
+
+
+def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.new_vs_returning_daily(clean_shop_events(spark, source_dir))
+
+
+def monthly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.monthly_retention_cohorts(clean_shop_events(spark, source_dir))
+
+
+def weekday_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.weekday_hour_heatmap(clean_shop_events(spark, source_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.repeat_purchase_rate(clean_shop_events(spark, source_dir))
+
+
+def value_tiers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.value_tiers_by_month(clean_shop_events(spark, source_dir))
+
+
+def user_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.user_first_last_seen(clean_shop_events(spark, source_dir))
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.rfm_scores(clean_shop_events(spark, source_dir))
+
+
+def crawler_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.crawler_users(clean_shop_events(spark, source_dir))
+
+
+def brand_month_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return brands.brand_month_cube(clean_shop_events(spark, source_dir))
+
+
+def brand_monthly_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return brands.brand_monthly_share(clean_shop_events(spark, source_dir))
+
+
+def brand_rank_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return brands.brand_rank_changes(clean_shop_events(spark, source_dir))
+
+
+def brand_buyer_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return brands.brand_buyer_overlap(clean_shop_events(spark, source_dir))
+
+
+def category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return categories.category_rollup(clean_shop_events(spark, source_dir))
+
+
+def category_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return categories.category_dimension(clean_shop_events(spark, source_dir))
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return categories.top_products_per_category(clean_shop_events(spark, source_dir))
+
+
+def price_percentiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return categories.price_percentiles_by_category(clean_shop_events(spark, source_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return categories.approx_price_quantiles(clean_shop_events(spark, source_dir))
+
+
+def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_outliers(clean_shop_events(spark, source_dir))
+
+
+def price_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_band_sales(clean_shop_events(spark, source_dir))
+
+
+def approx_daily_distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_users(clean_shop_events(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_top_products(clean_shop_events(spark, source_dir))
+
+
+def sample_events_stratified(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.sample_events_stratified(clean_shop_events(spark, source_dir))
+
+
+def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.session_summary(clean_shop_events(spark, source_dir))
+
+
+def session_length_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.session_length_distribution(clean_shop_events(spark, source_dir))
+
+
+def session_conversion_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.session_conversion_daily(clean_shop_events(spark, source_dir))
+
+
+def inactivity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.inactivity_sessions(clean_shop_events(spark, source_dir))
+
+
+def product_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.product_transitions(clean_shop_events(spark, source_dir))
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.product_price_history(clean_shop_events(spark, source_dir))
+
+
+def product_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.product_attribute_history(clean_shop_events(spark, source_dir))

@@ -68,16 +68,21 @@ def trailing_distinct_users(user_days: DataFrame, widths: dict[str, int]) -> Dat
         opened = stretches.filter(start <= end)
         deltas.append(opened.select(F.lit(name).alias("_w"), start.alias("_day"), F.lit(1).alias("_delta")))
         deltas.append(opened.select(F.lit(name).alias("_w"), (end + 1).alias("_day"), F.lit(-1).alias("_delta")))
+    present = days.select(F.col("_d").alias("_day")).distinct()
+    for name in widths:
+        # A zero on every day present, so each has a running value.
+        deltas.append(present.select(F.lit(name).alias("_w"), "_day", F.lit(0).alias("_delta")))
     per_day = reduce(DataFrame.unionByName, deltas).groupBy("_w", "_day").agg(F.sum("_delta").alias("_delta"))
     running = per_day.withColumn(
         "_users",
         F.sum("_delta").over(Window.partitionBy("_w").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)),
     )
-    present = days.select("_d").distinct()
-    wide = running.groupBy("_day").pivot("_w", list(widths)).agg(F.first("_users"))
-    return present.join(wide, present["_d"] == wide["_day"], "left").select(
-        F.date_from_unix_date(F.col("_d").cast("int")).alias("event_date"),
-        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in widths],
+    wide = running.join(present, "_day", "left_semi").groupBy("_day").pivot("_w", list(widths)).agg(
+        F.first("_users")
+    )
+    return wide.select(
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("event_date"),
+        *[F.col(n).cast("long").alias(n) for n in widths],
     )
 
 
