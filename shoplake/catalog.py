@@ -27,6 +27,8 @@ from shoplake.operators import (
     trends,
 )
 from shoplake.plans import checks, layers
+from shoplake.streaming import arrivals, clean_table, dedup, ingest, late_rows, windows
+from shoplake.streaming.source import arrival_stream
 from shoplake.sources import feed, storage, tables
 from shoplake.sources.workspace import new_work_dir
 
@@ -302,3 +304,70 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.product_attribute_history(clean_shop_events(spark, source_dir))
+
+
+ARRIVALS_FILE = "event_arrivals.parquet"
+
+
+def arrival_lag_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.arrival_lag_stats(tables.event_arrivals(spark, source_dir))
+
+
+def _arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The arrival table of ``source_dir`` read as a stream."""
+    return arrival_stream(spark, source_dir, file_glob=ARRIVALS_FILE)
+
+
+def resume_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the arrival stream into a raw table; returns the committed rows."""
+    root = new_work_dir(spark, "arrivals-raw")
+    ingest.ingest_arrivals(_arrivals(spark, source_dir), f"{root}/raw", f"{root}/checkpoint")
+    return ingest.read_ingested(spark, f"{root}/raw")
+
+
+def stream_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean table maintained from the arrival stream."""
+    root = new_work_dir(spark, "arrivals-clean")
+    table = f"{root}/clean"
+    clean_table.maintain_clean_table(
+        _arrivals(spark, source_dir), table, f"{root}/checkpoint", f"{root}/staging"
+    )
+    return storage.partitioned_scan(spark, table)
+
+
+def stream_brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand sales over the stream-maintained clean table."""
+    return reports.brand_sales(stream_clean_events(spark, source_dir))
+
+
+def stream_funnel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel stages over the stream-maintained clean table."""
+    return reports.funnel_conversion(stream_clean_events(spark, source_dir))
+
+
+def stream_hourly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour windows by event time over the stream-maintained clean table."""
+    return sessions.hourly_windows(stream_clean_events(spark, source_dir))
+
+
+def stream_session_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inactivity-gap sessions over the stream-maintained clean table."""
+    return sessions.session_windows(stream_clean_events(spark, source_dir))
+
+
+def stream_dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "arrivals-dedup")
+    dedup.dedup_arrivals(_arrivals(spark, source_dir), f"{root}/changes", f"{root}/checkpoint")
+    return dedup.first_deliveries(spark, f"{root}/changes")
+
+
+def stream_watermarked_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "arrivals-windows")
+    windows.write_watermarked_hourly_counts(_arrivals(spark, source_dir), f"{root}/windows", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/windows")
+
+
+def stream_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "arrivals-late")
+    late_rows.write_late_rows(_arrivals(spark, source_dir), f"{root}/late", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/late")

@@ -138,14 +138,15 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statement head defining ``clean_events`` over a ``shop_events`` view
-# with the same rules; a reference for tests of every query built on the
-# clean table.
-CLEAN_EVENTS_CTE = """
+def clean_events_cte(source: str) -> str:
+    """DuckDB statement head defining ``clean_events`` over the view
+    ``source`` with the same rules; a reference for tests of every query
+    built on the clean table."""
+    return f"""
 WITH valid_events AS (
     SELECT event_time, event_type, product_id, category_id, category_code,
            brand, price, user_id, user_session
-    FROM shop_events
+    FROM {source}
     WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_type IS NOT NULL
       AND price > 0 AND NOT isnan(price) AND NOT isinf(price)
       AND event_type IN ('view', 'cart', 'purchase', 'remove_from_cart')
@@ -172,4 +173,7 @@ clean_events AS (
 )
 """
 
+
+CLEAN_EVENTS_CTE = clean_events_cte("shop_events")
+
 CLEAN_EVENTS_SQL = CLEAN_EVENTS_CTE + "SELECT * FROM clean_events"

@@ -137,6 +137,39 @@ def product_transitions(clean: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("transitions"), F.count_distinct("user_session").alias("sessions"))
 
 
+def session_windows(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per-user inactivity-gap sessions: start, end, events and purchases."""
+    return (
+        gap_sessions(clean, gap_seconds)
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("event_time").alias("session_end"),
+            F.count("*").alias("event_count"),
+            M.purchases().alias("purchase_count"),
+        )
+    )
+
+
+def hourly_windows(clean: DataFrame) -> DataFrame:
+    """Per UTC hour window of event time: events, distinct users, purchases."""
+    return (
+        clean.filter(F.col("event_time").isNotNull())
+        .groupBy(F.window("event_time", "1 hour"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_distinct("user_id").alias("active_users"),
+            M.purchases().alias("purchase_count"),
+        )
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "event_count",
+            "active_users",
+            "purchase_count",
+        )
+    )
+
+
 # DuckDB references for tests, over a ``shop_events`` view.
 SESSION_SUMMARY_SQL = CLEAN_EVENTS_CTE + f"""
 SELECT user_session, count(DISTINCT user_id) AS user_count,
