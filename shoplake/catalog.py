@@ -26,7 +26,7 @@ from shoplake.operators import (
     summaries,
     trends,
 )
-from shoplake.plans import checks, layers
+from shoplake.plans import checks, incremental, layers
 from shoplake.streaming import arrivals, clean_table, dedup, ingest, late_rows, windows
 from shoplake.streaming.source import arrival_stream
 from shoplake.sources import feed, storage, tables
@@ -371,3 +371,13 @@ def stream_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_dir(spark, "arrivals-late")
     late_rows.write_late_rows(_arrivals(spark, source_dir), f"{root}/late", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/late")
+
+
+def merge_feed_into_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the clean table of ``shop_events``, then upsert the landed feed
+    into it; returns the table afterwards."""
+    clean_path = stored_clean_table(spark, source_dir, "merge-feed")
+    landed = feed.land_raw_events(tables.feed_lines(spark, source_dir))
+    staging = new_work_dir(spark, "merge-feed-staging")
+    incremental.merge_into_clean(spark, landed, clean_path, staging)
+    return storage.partitioned_scan(spark, clean_path)

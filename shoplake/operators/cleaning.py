@@ -138,12 +138,13 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_events_cte(source: str) -> str:
-    """DuckDB statement head defining ``clean_events`` over the view
+def clean_events_cte(source: str, name: str = "clean_events", head: bool = True) -> str:
+    """DuckDB statement head defining ``name`` as the clean rows of the view
     ``source`` with the same rules; a reference for tests of every query
-    built on the clean table."""
+    built on the clean table.  With ``head=False`` the text continues an
+    earlier WITH clause."""
     return f"""
-WITH valid_events AS (
+{"WITH" if head else ","} {name}_valid AS (
     SELECT event_time, event_type, product_id, category_id, category_code,
            brand, price, user_id, user_session
     FROM {source}
@@ -151,14 +152,14 @@ WITH valid_events AS (
       AND price > 0 AND NOT isnan(price) AND NOT isinf(price)
       AND event_type IN ('view', 'cart', 'purchase', 'remove_from_cart')
 ),
-ranked_events AS (
+{name}_ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY user_id, product_id, event_time, event_type
         ORDER BY price, user_session NULLS LAST, brand NULLS LAST,
                  category_code NULLS LAST, category_id NULLS LAST) AS survivor_rank
-    FROM valid_events
+    FROM {name}_valid
 ),
-clean_events AS (
+{name} AS (
     SELECT event_time, event_type, product_id, category_id, category_code, brand,
            price, user_id, user_session,
            CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date,
@@ -168,7 +169,7 @@ clean_events AS (
            CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS event_hour,
            CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END AS is_purchase,
            CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END AS is_cart
-    FROM ranked_events
+    FROM {name}_ranked
     WHERE survivor_rank = 1
 )
 """

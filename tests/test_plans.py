@@ -82,3 +82,16 @@ def test_static_overwrite_replaces_whole_table(spark, sf_small):
     storage.partitioned_sink(clean.filter("event_month = 11"), path)
     months = {r.event_month for r in storage.partitioned_scan(spark, path).select("event_month").distinct().collect()}
     assert months == {11}
+
+
+def test_merge_feed_matches_reference_and_is_idempotent(spark, sf_small):
+    from shoplake.plans import incremental
+    from shoplake.sources import feed
+
+    assert_matches_sql(catalog.merge_feed_into_clean(spark, sf_small), incremental.MERGE_FEED_INTO_CLEAN_SQL, sf_small)
+    clean_path = catalog.stored_clean_table(spark, sf_small, "test-merge")
+    landed = feed.land_raw_events(tables.feed_lines(spark, sf_small))
+    incremental.merge_into_clean(spark, landed, clean_path, new_work_dir(spark, "test-merge-a"))
+    once = rows_of_spark(storage.partitioned_scan(spark, clean_path))
+    incremental.merge_into_clean(spark, landed, clean_path, new_work_dir(spark, "test-merge-b"))
+    assert rows_of_spark(storage.partitioned_scan(spark, clean_path)) == once
