@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import (
+    baskets,
     brands,
     categories,
     cleaning,
     customers,
     funnels,
+    graph,
     history,
+    models,
     prices,
     quality,
     reports,
@@ -381,3 +384,31 @@ def merge_feed_into_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     staging = new_work_dir(spark, "merge-feed-staging")
     incremental.merge_into_clean(spark, landed, clean_path, staging)
     return storage.partitioned_scan(spark, clean_path)
+
+
+def co_purchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.co_purchase_pairs(clean_shop_events(spark, source_dir))
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(clean_shop_events(spark, source_dir))
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.association_rules(clean_shop_events(spark, source_dir))
+
+
+def product_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.product_pagerank(clean_shop_events(spark, source_dir))
+
+
+def als_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.als_recommendations(clean_shop_events(spark, source_dir))
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.purchase_propensity(clean_shop_events(spark, source_dir))
+
+
+def user_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.user_segments_kmeans(clean_shop_events(spark, source_dir))
