@@ -41,8 +41,14 @@ def clean_shop_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_events(tables.shop_events(spark, source_dir))
 
 
+def clean_shop_event_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean ``shop_events`` narrowed to key, price, calendar and flags, for
+    queries that need nothing else (a cheaper deduplication)."""
+    return cleaning.clean_event_keys(tables.shop_events(spark, source_dir))
+
+
 def user_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.user_daily(clean_shop_events(spark, source_dir))
+    return summaries.user_daily(clean_shop_event_keys(spark, source_dir))
 
 
 def product_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,15 +56,15 @@ def product_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.monthly_summary(clean_shop_events(spark, source_dir))
+    return summaries.monthly_summary(clean_shop_event_keys(spark, source_dir))
 
 
 def user_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.user_funnel(clean_shop_events(spark, source_dir))
+    return reports.user_funnel(clean_shop_event_keys(spark, source_dir))
 
 
 def funnel_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.funnel_conversion(clean_shop_events(spark, source_dir))
+    return reports.funnel_conversion(clean_shop_event_keys(spark, source_dir))
 
 
 def brand_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,15 +76,15 @@ def top_brands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hourly_activity(clean_shop_events(spark, source_dir))
+    return reports.hourly_activity(clean_shop_event_keys(spark, source_dir))
 
 
 def user_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.user_value(clean_shop_events(spark, source_dir))
+    return reports.user_value(clean_shop_event_keys(spark, source_dir))
 
 
 def value_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.value_tiers(clean_shop_events(spark, source_dir))
+    return reports.value_tiers(clean_shop_event_keys(spark, source_dir))
 
 
 def clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +168,7 @@ def layer_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return funnels.monthly_funnel(clean_shop_events(spark, source_dir))
+    return funnels.monthly_funnel(clean_shop_event_keys(spark, source_dir))
 
 
 def category_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,59 +176,59 @@ def category_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ordered_product_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return funnels.ordered_product_funnel(clean_shop_events(spark, source_dir))
+    return funnels.ordered_product_funnel(clean_shop_event_keys(spark, source_dir))
 
 
 def cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return funnels.cart_abandonment(clean_shop_events(spark, source_dir))
+    return funnels.cart_abandonment(clean_shop_event_keys(spark, source_dir))
 
 
 def time_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    return funnels.time_to_purchase(clean_shop_events(spark, source_dir))
+    return funnels.time_to_purchase(clean_shop_event_keys(spark, source_dir))
 
 
 def product_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
-    return funnels.product_conversion(clean_shop_events(spark, source_dir))
+    return funnels.product_conversion(clean_shop_event_keys(spark, source_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.daily_revenue_trend(clean_shop_events(spark, source_dir))
+    return trends.daily_revenue_trend(clean_shop_event_keys(spark, source_dir))
 
 
 def active_users_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.active_users_rolling(clean_shop_events(spark, source_dir))
+    return trends.active_users_rolling(clean_shop_event_keys(spark, source_dir))
 
 
 def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.new_vs_returning_daily(clean_shop_events(spark, source_dir))
+    return trends.new_vs_returning_daily(clean_shop_event_keys(spark, source_dir))
 
 
 def monthly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.monthly_retention_cohorts(clean_shop_events(spark, source_dir))
+    return trends.monthly_retention_cohorts(clean_shop_event_keys(spark, source_dir))
 
 
 def weekday_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.weekday_hour_heatmap(clean_shop_events(spark, source_dir))
+    return trends.weekday_hour_heatmap(clean_shop_event_keys(spark, source_dir))
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.repeat_purchase_rate(clean_shop_events(spark, source_dir))
+    return trends.repeat_purchase_rate(clean_shop_event_keys(spark, source_dir))
 
 
 def value_tiers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.value_tiers_by_month(clean_shop_events(spark, source_dir))
+    return trends.value_tiers_by_month(clean_shop_event_keys(spark, source_dir))
 
 
 def user_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_first_last_seen(clean_shop_events(spark, source_dir))
+    return customers.user_first_last_seen(clean_shop_event_keys(spark, source_dir))
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.rfm_scores(clean_shop_events(spark, source_dir))
+    return customers.rfm_scores(clean_shop_event_keys(spark, source_dir))
 
 
 def crawler_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.crawler_users(clean_shop_events(spark, source_dir))
+    return customers.crawler_users(clean_shop_event_keys(spark, source_dir))
 
 
 def brand_month_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,19 +268,19 @@ def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prices.price_outliers(clean_shop_events(spark, source_dir))
+    return prices.price_outliers(clean_shop_event_keys(spark, source_dir))
 
 
 def price_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prices.price_band_sales(clean_shop_events(spark, source_dir))
+    return prices.price_band_sales(clean_shop_event_keys(spark, source_dir))
 
 
 def approx_daily_distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_daily_distinct_users(clean_shop_events(spark, source_dir))
+    return sketches.approx_daily_distinct_users(clean_shop_event_keys(spark, source_dir))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_top_products(clean_shop_events(spark, source_dir))
+    return sketches.approx_top_products(clean_shop_event_keys(spark, source_dir))
 
 
 def sample_events_stratified(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,7 +300,7 @@ def session_conversion_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inactivity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sessions.inactivity_sessions(clean_shop_events(spark, source_dir))
+    return sessions.inactivity_sessions(clean_shop_event_keys(spark, source_dir))
 
 
 def product_transitions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -138,6 +138,25 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_event_keys(raw: DataFrame) -> DataFrame:
+    """The clean rows narrowed to the event key and the survivor's price,
+    with calendar columns and flags.
+
+    Many reports need no more than who did what to which product when, and
+    at what price.  The survivor's price is the smallest price of its key,
+    so the rows follow from a hash aggregation on the key: map-side partial
+    aggregation collapses copies before the shuffle, and only the key and
+    the price cross it, not the brand, category and session texts.
+    """
+    valid = raw.select(*EVENT_KEY, "price").filter(is_valid_row())
+    return (
+        valid.groupBy(*EVENT_KEY)
+        .agg(F.min("price").alias("price"))
+        .transform(calendar_columns)
+        .transform(event_flags)
+    )
+
+
 def clean_events_cte(source: str, name: str = "clean_events", head: bool = True) -> str:
     """DuckDB statement head defining ``name`` as the clean rows of the view
     ``source`` with the same rules; a reference for tests of every query
