@@ -4,7 +4,7 @@ and the product-to-product view transitions inside them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import measures as M
@@ -69,8 +69,8 @@ def session_length_distribution(clean: DataFrame) -> DataFrame:
     per_length = _per_session(clean).groupBy("length").agg(
         F.count("*").alias("sessions"), F.count_if("_purchase").alias("purchase_sessions")
     )
-    total = per_length.withColumn("_all", F.sum("sessions").over(Window.partitionBy()))
-    return total.select(
+    total = per_length.agg(F.sum("sessions").alias("_all")).withColumn("_one", F.lit(1))
+    return per_length.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
         "length", "sessions", "purchase_sessions", M.count_pct("sessions", "_all", 4).alias("share_pct")
     )
 

@@ -9,7 +9,7 @@ rerun keeps the same rows however the data is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.schema import CART, EVENT_KEY, PURCHASE, REMOVE, VIEW
@@ -39,9 +39,14 @@ def approx_top_products(clean: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
     per = clean.filter(F.col("event_type") == F.lit(VIEW)).groupBy("product_id").agg(
         F.count("*").alias("est_views")
     )
-    total = per.withColumn("_v", F.sum("est_views").over(Window.partitionBy()))
-    return total.filter(F.col("est_views") >= F.lit(share) * F.col("_v")).select(
-        "product_id", "est_views", (F.col("est_views") / F.col("_v") * 100).alias("share_pct")
+    # The total is one row, joined to every product by a constant key: a
+    # broadcast of a single row, not a window that gathers all products.
+    total = per.agg(F.sum("est_views").alias("_v")).withColumn("_one", F.lit(1))
+    return (
+        per.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
+        .filter(F.col("est_views") >= F.lit(share) * F.col("_v"))
+        .select("product_id", "est_views", (F.col("est_views") / F.col("_v") * 100).alias("share_pct"))
     )
 
 

@@ -33,16 +33,25 @@ def _day_number(date_col: str = "event_date"):
 
 def daily_revenue_trend(clean: DataFrame) -> DataFrame:
     """Per date: purchases, revenue and revenue over the trailing seven
-    calendar days (days without rows count 0); exact sums, rounded once."""
+    calendar days (days without rows count 0); exact sums, rounded once.
+
+    Each day's exact revenue is sent to the seven window ends it belongs to
+    and summed there: an equi-join on the day, not a window over all days
+    in one task.
+    """
     daily = clean.filter(F.col("event_date").isNotNull()).groupBy("event_date").agg(
         M.purchases().alias("purchases"), M.spend().alias("_revenue")
     )
-    trailing = Window.orderBy(_day_number()).rangeBetween(-(WEEK_DAYS - 1), 0)
-    return daily.select(
+    spread = daily.select(
+        F.explode(F.sequence(_day_number(), _day_number() + F.lit(WEEK_DAYS - 1))).alias("_end"),
+        "_revenue",
+    )
+    trailing = spread.groupBy("_end").agg(F.sum("_revenue").alias("_revenue_7d"))
+    return daily.join(trailing, _day_number() == F.col("_end")).select(
         "event_date",
         "purchases",
         M.round_money(F.col("_revenue")).alias("revenue"),
-        M.round_money(F.sum("_revenue").over(trailing)).alias("revenue_7d"),
+        M.round_money(F.col("_revenue_7d")).alias("revenue_7d"),
     )
 
 
