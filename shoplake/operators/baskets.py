@@ -2,8 +2,9 @@
 itemsets of buyers and association rules.
 
 Pairs are counted from distinct (basket, product) rows after dropping
-products that occur in fewer baskets than a qualifying pair needs, so a
-pair is emitted once per basket that holds both of its products.  Itemsets
+products that occur in fewer baskets than a qualifying pair needs.  Small
+baskets emit their pairs; large baskets are only probed for candidate
+pairs, so one huge basket never emits the square of its size.  Itemsets
 of every size come from Spark MLlib's parallel FP-growth.
 """
 
@@ -20,6 +21,8 @@ from shoplake.operators.cleaning import CLEAN_EVENTS_CTE
 from shoplake.schema import PURCHASE
 
 MIN_PAIR_SESSIONS = 2
+# Baskets with more distinct products than this do not emit all their pairs.
+HEAVY_BASKET = 1000
 MIN_SUPPORT = 0.001
 MIN_ITEMSET_BASKETS = 2
 MIN_CONFIDENCE = 0.1
@@ -29,26 +32,63 @@ def _purchases(clean: DataFrame) -> DataFrame:
     return clean.filter(F.col("event_type") == F.lit(PURCHASE))
 
 
-def co_purchase_pairs(clean: DataFrame, min_sessions: int = MIN_PAIR_SESSIONS) -> DataFrame:
+def basket_pairs(baskets: DataFrame, heavy_size: int = HEAVY_BASKET) -> DataFrame:
+    """(product_a, product_b, basket) for every basket holding both products
+    (a < b), from distinct (basket, product) rows.
+
+    Pairs are emitted inside baskets of at most ``heavy_size`` products.  A
+    larger basket does not emit all its pairs: only pairs that also occur in
+    another basket can matter, so the candidates are the pairs seen in small
+    baskets and the pairs shared by two large baskets, and each candidate is
+    then checked against the large baskets that hold its first product.
+    """
+    sizes = baskets.groupBy("basket").agg(F.count("*").alias("_size"))
+    tagged = baskets.join(sizes, "basket")
+    light = tagged.filter(F.col("_size") <= heavy_size).select("basket", "product")
+    heavy = tagged.filter(F.col("_size") > heavy_size).select("basket", "product")
+
+    def pairs_within(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return (
+            left.withColumnRenamed("product", "product_a")
+            .join(right.withColumnRenamed("product", "product_b"), on)
+            .filter(F.col("product_a") < F.col("product_b"))
+        )
+
+    light_pairs = pairs_within(light, light, ["basket"]).select("product_a", "product_b", "basket")
+    shared = (
+        heavy.withColumnRenamed("basket", "_b1")
+        .join(heavy.withColumnRenamed("basket", "_b2"), "product")
+        .filter(F.col("_b1") < F.col("_b2"))
+    )
+    heavy_candidates = pairs_within(shared, shared, ["_b1", "_b2"]).select("product_a", "product_b")
+    candidates = light_pairs.select("product_a", "product_b").union(heavy_candidates).distinct()
+    holding_a = candidates.join(heavy.withColumnRenamed("product", "product_a"), "product_a")
+    heavy_hits = holding_a.join(
+        heavy.withColumnRenamed("product", "product_b"), ["basket", "product_b"], "left_semi"
+    ).select("product_a", "product_b", "basket")
+    return light_pairs.unionByName(heavy_hits)
+
+
+def co_purchase_pairs(
+    clean: DataFrame, min_sessions: int = MIN_PAIR_SESSIONS, heavy_size: int = HEAVY_BASKET
+) -> DataFrame:
     """Product pairs (a < b) bought together in at least ``min_sessions``
     sessions: the number of such sessions and the distinct users among
     those sessions' purchase rows."""
     buys = _purchases(clean).filter(F.col("user_session").isNotNull())
-    baskets = buys.select("user_session", "product_id").distinct()
-    frequent = baskets.groupBy("product_id").agg(F.count("*").alias("_baskets")).filter(
+    baskets = buys.select(F.col("user_session").alias("basket"), F.col("product_id").alias("product")).distinct()
+    frequent = baskets.groupBy("product").agg(F.count("*").alias("_baskets")).filter(
         F.col("_baskets") >= min_sessions
     )
-    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("user_session", F.col("product_id").alias("product_a"))
-    b = kept.select("user_session", F.col("product_id").alias("product_b"))
-    in_session = a.join(b, "user_session").filter(F.col("product_a") < F.col("product_b"))
-    counted = in_session.groupBy("product_a", "product_b").agg(F.count("*").alias("sessions")).filter(
+    kept = baskets.join(frequent.select("product"), "product", "left_semi")
+    in_basket = basket_pairs(kept, heavy_size)
+    counted = in_basket.groupBy("product_a", "product_b").agg(F.count("*").alias("sessions")).filter(
         F.col("sessions") >= min_sessions
     )
-    session_users = buys.select("user_session", "user_id").distinct()
+    session_users = buys.select(F.col("user_session").alias("basket"), "user_id").distinct()
     users = (
-        in_session.join(counted.select("product_a", "product_b"), ["product_a", "product_b"], "left_semi")
-        .join(session_users, "user_session")
+        in_basket.join(counted.select("product_a", "product_b"), ["product_a", "product_b"], "left_semi")
+        .join(session_users, "basket")
         .groupBy("product_a", "product_b")
         .agg(F.count_distinct("user_id").alias("users"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import measures as M
 from shoplake.functions import sqltext as S
 from shoplake.functions.calendar import utc_month_label
+from shoplake.operators.baskets import basket_pairs
 from shoplake.operators.cleaning import CLEAN_EVENTS_CTE
 from shoplake.schema import PURCHASE
 
@@ -81,15 +82,15 @@ def brand_buyer_overlap(clean: DataFrame, min_common: int = 2) -> DataFrame:
     """Pairs of brands with at least ``min_common`` shared buyers, with buyer
     counts and Jaccard similarity (4 decimals).
 
-    Buyers are first reduced to distinct (user, brand) rows; a user then
-    pairs only the distinct brands they bought, so the work per user is
-    bounded by the square of the number of brands, not by their purchases.
+    Each buyer's distinct brands form a basket; brand pairs come from
+    :func:`shoplake.operators.baskets.basket_pairs`, so a buyer of very many
+    brands is probed for candidate pairs instead of emitting all of them.
     """
     bought = _purchases(clean).filter(F.col("brand").isNotNull()).select("user_id", "brand").distinct()
-    a, b = bought.alias("a"), bought.alias("b")
+    baskets = bought.select(F.col("user_id").alias("basket"), F.col("brand").alias("product"))
     pairs = (
-        a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.brand") < F.col("b.brand")))
-        .groupBy(F.col("a.brand").alias("brand_a"), F.col("b.brand").alias("brand_b"))
+        basket_pairs(baskets)
+        .groupBy(F.col("product_a").alias("brand_a"), F.col("product_b").alias("brand_b"))
         .agg(F.count("*").alias("common_buyers"))
         .filter(F.col("common_buyers") >= min_common)
     )

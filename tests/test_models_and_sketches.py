@@ -172,3 +172,9 @@ def test_models(spark, clean_small):
     segments = models.user_segments_kmeans(clean_small).collect()
     assert len({r.user_id for r in segments}) == len(segments)
     assert {r.segment for r in segments} <= set(range(models.SEGMENTS))
+
+
+@pytest.mark.parametrize("heavy", [1, 2])
+def test_pairs_with_large_baskets_probed(spark, sf_small, clean_small, heavy):
+    got = baskets.co_purchase_pairs(clean_small, heavy_size=heavy)
+    assert_matches_sql(got, baskets.CO_PURCHASE_PAIRS_SQL, sf_small)
