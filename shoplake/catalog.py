@@ -373,13 +373,13 @@ def stream_dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_watermarked_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_dir(spark, "arrivals-windows")
     windows.write_watermarked_hourly_counts(_arrivals(spark, source_dir), f"{root}/windows", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/windows")
+    return windows.read_window_counts(spark, f"{root}/windows")
 
 
 def stream_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_dir(spark, "arrivals-late")
     late_rows.write_late_rows(_arrivals(spark, source_dir), f"{root}/late", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/late")
+    return late_rows.read_late_rows(spark, f"{root}/late")
 
 
 def merge_feed_into_clean(spark: SparkSession, source_dir: str) -> DataFrame:

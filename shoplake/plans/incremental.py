@@ -107,10 +107,25 @@ def write_monthly_summary(clean: DataFrame, path: str) -> None:
     storage.partitioned_sink(summaries.monthly_summary(clean), path)
 
 
+MONTHLY_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("event_year", T.IntegerType()),
+        T.StructField("event_month", T.IntegerType()),
+        T.StructField("total_events", T.LongType()),
+        T.StructField("active_users", T.LongType()),
+        T.StructField("active_products", T.LongType()),
+        T.StructField("total_purchases", T.LongType()),
+        T.StructField("total_revenue", T.DoubleType()),
+        T.StructField("view_to_purchase_rate", T.DoubleType()),
+    ]
+)
+
+
 def read_monthly_summary(spark: SparkSession, path: str) -> DataFrame:
-    cols = ["event_year", "event_month", "total_events", "active_users", "active_products",
-            "total_purchases", "total_revenue", "view_to_purchase_rate"]
-    return spark.read.parquet(path).select(*cols)
+    """The stored monthly summary in its column order; empty if never written."""
+    return storage.read_parquet_or_empty(spark, path, MONTHLY_SUMMARY_SCHEMA).select(
+        *MONTHLY_SUMMARY_SCHEMA.fieldNames()
+    )
 
 
 def refresh_monthly_summary(spark: SparkSession, clean_table: str, summary: str, months: Iterable[Month]) -> None:

@@ -74,9 +74,20 @@ def partitioned_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read the month-partitioned clean table in its original column order.
 
     The schema is declared, so partition values keep their int type and the
-    partition columns do not move to the end of the schema.
+    partition columns do not move to the end of the schema.  A table that
+    was never written reads as empty.
     """
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+    return read_parquet_or_empty(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a Parquet table with a declared schema; a table that was never
+    written (a job that saw no rows) reads as empty."""
+    from shoplake.sources.workspace import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_clean_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:

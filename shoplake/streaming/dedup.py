@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.schema import EVENT_COLUMNS
+from pyspark.sql import types as T
+
+from shoplake.schema import ARRIVAL_SCHEMA, EVENT_COLUMNS, RAW_SCHEMA
+from shoplake.sources.storage import read_parquet_or_empty
 from shoplake.streaming.source import run_until_caught_up
 
 
@@ -39,7 +42,13 @@ def dedup_arrivals(stream: DataFrame, changes: str, checkpoint: str) -> None:
 def first_deliveries(spark: SparkSession, changes: str) -> DataFrame:
     """One row per distinct event: its earliest offset and arrival time,
     then the nine event columns."""
-    latest = spark.read.parquet(changes).groupBy(*EVENT_COLUMNS).agg(F.min("first").alias("first"))
+    schema = T.StructType(
+        list(RAW_SCHEMA.fields)
+        + [T.StructField("first", T.StructType([ARRIVAL_SCHEMA["stream_offset"], ARRIVAL_SCHEMA["arrival_time"]]))]
+    )
+    latest = read_parquet_or_empty(spark, changes, schema).groupBy(*EVENT_COLUMNS).agg(
+        F.min("first").alias("first")
+    )
     return latest.select(
         F.col("first.stream_offset").alias("stream_offset"),
         F.col("first.arrival_time").alias("arrival_time"),

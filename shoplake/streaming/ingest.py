@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.schema import ARRIVAL_SCHEMA
+from shoplake.sources.storage import read_parquet_or_empty
 from shoplake.streaming.source import run_until_caught_up
 
 
@@ -26,7 +28,7 @@ def ingest_arrivals(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     """The committed rows of an ingested table."""
-    return spark.read.parquet(sink)
+    return read_parquet_or_empty(spark, sink, ARRIVAL_SCHEMA)
 
 
 # DuckDB reference for tests: the sink ends with every arrival row once.

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions.calendar import MICROS_PER_HOUR, MICROS_PER_SECOND
 from shoplake.schema import ARRIVAL_SCHEMA
+from shoplake.sources.storage import read_parquet_or_empty
 from shoplake.streaming.source import run_until_caught_up
 
 SHARD_BITS = 40
@@ -129,3 +130,10 @@ SELECT stream_offset, arrival_time, event_time, event_type, product_id, category
        (epoch_us(frontier) - epoch_us(event_time)) / 1000000.0 AS behind_seconds
 FROM framed WHERE epoch_us(frontier) - epoch_us(event_time) > 7200000000
 """
+
+
+LATE_ROWS_SCHEMA = T.StructType(list(ARRIVAL_SCHEMA.fields) + [T.StructField("behind_seconds", T.DoubleType())])
+
+
+def read_late_rows(spark, sink: str) -> DataFrame:
+    return read_parquet_or_empty(spark, sink, LATE_ROWS_SCHEMA)

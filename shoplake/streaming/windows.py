@@ -9,11 +9,13 @@ once while the key is within the watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.operators.cleaning import is_valid_row
 from shoplake.schema import EVENT_KEY
+from shoplake.sources.storage import read_parquet_or_empty
 from shoplake.streaming.source import run_until_caught_up
 
 WATERMARK_DELAY = "2 hours"
@@ -45,3 +47,16 @@ def write_watermarked_hourly_counts(stream: DataFrame, sink: str, checkpoint: st
         .option("checkpointLocation", checkpoint)
     )
     run_until_caught_up(writer)
+
+
+WINDOW_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("event_count", T.LongType()),
+    ]
+)
+
+
+def read_window_counts(spark: SparkSession, sink: str) -> DataFrame:
+    return read_parquet_or_empty(spark, sink, WINDOW_COUNTS_SCHEMA)
