@@ -12,7 +12,7 @@ from shoplake.functions import sqltext as S
 from shoplake.functions.calendar import MICROS_PER_SECOND, utc_date, whole_seconds_between
 from shoplake.operators.cleaning import CLEAN_EVENTS_CTE
 from shoplake.operators.sequence import hour_bucket, order_key, with_latest_flagged, with_previous
-from shoplake.schema import CART, PURCHASE, VIEW
+from shoplake.schema import VIEW
 
 SESSION_GAP_SECONDS = 30 * 60
 

@@ -24,7 +24,6 @@ from shoplake.schema import CLEAN_COLUMNS, EVENT_COLUMNS, EVENT_KEY, MONTH_PARTI
 from shoplake.sources import storage
 from shoplake.sources.feed import PARSED_FEED_CTE
 from shoplake.sources.workspace import path_exists
-from shoplake.streaming.clean_table import _month_filter
 
 Month = tuple[int, int]
 
@@ -87,7 +86,7 @@ def merge_into_clean(spark: SparkSession, incoming_raw: DataFrame, table: str, s
             return
         rows = incoming
         if path_exists(spark, table):
-            stored = storage.partitioned_scan(spark, table).filter(_month_filter(months))
+            stored = storage.partitioned_scan(spark, table).filter(storage.months_predicate(months))
             keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in EVENT_KEY])
             match = None
             for k in EVENT_KEY:
@@ -135,7 +134,7 @@ def refresh_monthly_summary(spark: SparkSession, clean_table: str, summary: str,
     months = sorted(set(months))
     if not months:
         return
-    clean = storage.partitioned_scan(spark, clean_table).filter(_month_filter(months))
+    clean = storage.partitioned_scan(spark, clean_table).filter(storage.months_predicate(months))
     storage.replace_partitions(summaries.monthly_summary(clean), summary)
 
 

@@ -80,6 +80,15 @@ def partitioned_scan(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_or_empty(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 
 
+def months_predicate(months: Sequence[tuple]) -> F.Column:
+    """Rows of the listed (year, month) partitions, NULL matching NULL; the
+    predicate is on partition columns, so Spark prunes the other folders."""
+    cond = F.lit(False)
+    for y, m in months:
+        cond = cond | (F.col("event_year").eqNullSafe(F.lit(y)) & F.col("event_month").eqNullSafe(F.lit(m)))
+    return cond
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table with a declared schema; a table that was never
     written (a job that saw no rows) reads as empty."""

@@ -11,10 +11,7 @@ Only the touched months are read and rewritten.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as S
 from shoplake.operators import cleaning
@@ -24,14 +21,6 @@ from shoplake.sources.workspace import path_exists
 from shoplake.streaming.source import run_until_caught_up
 
 
-def _month_filter(months: list[tuple]) -> F.Column:
-    conds = [
-        F.col("event_year").eqNullSafe(F.lit(y)) & F.col("event_month").eqNullSafe(F.lit(m))
-        for y, m in months
-    ]
-    return reduce(lambda a, b: a | b, conds)
-
-
 def merge_into_clean(
     spark: SparkSession, incoming_raw: DataFrame, table: str, staging: str
 ) -> None:
@@ -48,7 +37,7 @@ def merge_into_clean(
             return
         rows = incoming.select(*EVENT_COLUMNS)
         if path_exists(spark, table):
-            stored = storage.partitioned_scan(spark, table).filter(_month_filter(months))
+            stored = storage.partitioned_scan(spark, table).filter(storage.months_predicate(months))
             rows = rows.unionByName(stored.select(*EVENT_COLUMNS))
         storage.partitioned_sink(cleaning.clean_events(rows), staging)
         storage.replace_partitions(storage.partitioned_scan(spark, staging), table)
