@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.sessions import product_transitions
+from shoplake.sources.workspace import shared_root
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
@@ -38,6 +39,7 @@ def pagerank(
     out_weight(u) + dangling mass / n); iterated until the total absolute
     change is below ``tolerance``.
     """
+    shared_root(edges.sparkSession)
     spark = edges.sparkSession
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = (
