@@ -365,18 +365,24 @@ def stream_session_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The arrival stream without redelivered copies: the earliest delivery
+    of every distinct event, kept in checkpointed streaming state."""
     root = new_work_dir(spark, "arrivals-dedup")
     dedup.dedup_arrivals(_arrivals(spark, source_dir), f"{root}/changes", f"{root}/checkpoint")
     return dedup.first_deliveries(spark, f"{root}/changes")
 
 
 def stream_watermarked_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final hourly event counts from the arrival stream with a two-hour
+    watermark; rows arriving after their window closed are dropped."""
     root = new_work_dir(spark, "arrivals-windows")
     windows.write_watermarked_hourly_counts(_arrivals(spark, source_dir), f"{root}/windows", f"{root}/checkpoint")
     return windows.read_window_counts(spark, f"{root}/windows")
 
 
 def stream_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Side table of arrival rows more than two hours behind their shard's
+    event-time frontier, with how far behind they are."""
     root = new_work_dir(spark, "arrivals-late")
     late_rows.write_late_rows(_arrivals(spark, source_dir), f"{root}/late", f"{root}/checkpoint")
     return late_rows.read_late_rows(spark, f"{root}/late")
