@@ -424,3 +424,7 @@ def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.user_segments_kmeans(clean_shop_events(spark, source_dir))
+
+
+def session_exit_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.session_exit_products(clean_shop_events(spark, source_dir))

@@ -170,6 +170,35 @@ def hourly_windows(clean: DataFrame) -> DataFrame:
     )
 
 
+def session_exit_products(clean: DataFrame) -> DataFrame:
+    """Where browsing ends without buying: per product, the sessions without
+    a purchase whose last view (latest time, then highest product id) was
+    this product, its view rows, and exits per hundred views (2 decimals).
+
+    Each session's last view is a ``max_by`` aggregate, combined map-side, so
+    a long session is never gathered in one task.
+    """
+    timed = clean.filter(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
+    per_session = timed.groupBy("user_session").agg(
+        (M.purchases() > 0).alias("_bought"),
+        F.max_by(
+            F.when(F.col("event_type") == F.lit(VIEW), F.col("product_id")),
+            F.when(F.col("event_type") == F.lit(VIEW), F.struct("event_time", "product_id")),
+        ).alias("exit_product"),
+    )
+    exits = (
+        per_session.filter(~F.col("_bought") & F.col("exit_product").isNotNull())
+        .groupBy(F.col("exit_product").alias("product_id"))
+        .agg(F.count("*").alias("exit_sessions"))
+    )
+    view_counts = clean.filter(F.col("event_type") == F.lit(VIEW)).groupBy("product_id").agg(
+        F.count("*").alias("views")
+    )
+    return exits.join(view_counts, "product_id").select(
+        "product_id", "exit_sessions", "views", M.count_pct("exit_sessions", "views", 2).alias("exit_pct")
+    )
+
+
 # DuckDB references for tests, over a ``shop_events`` view.
 SESSION_SUMMARY_SQL = CLEAN_EVENTS_CTE + f"""
 SELECT user_session, count(DISTINCT user_id) AS user_count,
@@ -233,3 +262,20 @@ SELECT prev AS from_product, product_id AS to_product, count(*) AS transitions,
        count(DISTINCT user_session) AS sessions
 FROM ordered WHERE prev IS NOT NULL AND prev <> product_id GROUP BY 1, 2
 """
+
+SESSION_EXIT_PRODUCTS_SQL = CLEAN_EVENTS_CTE + f"""
+, timed AS (SELECT * FROM clean_events WHERE user_session IS NOT NULL AND event_time IS NOT NULL),
+per_session AS (
+    SELECT user_session,
+           count(*) FILTER (WHERE event_type = 'purchase') > 0 AS bought,
+           arg_max(product_id, (event_time, product_id)) FILTER (WHERE event_type = 'view') AS exit_product
+    FROM timed GROUP BY user_session
+), exits AS (
+    SELECT exit_product AS product_id, count(*) AS exit_sessions FROM per_session
+    WHERE NOT bought AND exit_product IS NOT NULL GROUP BY 1
+), views AS (
+    SELECT product_id, count(*) AS views FROM clean_events WHERE event_type = 'view' GROUP BY 1
+)
+SELECT product_id, exit_sessions, views, {S.count_pct("exit_sessions", "views", 2)} AS exit_pct
+FROM exits JOIN views USING (product_id)
+"""
