@@ -178,3 +178,27 @@ def test_models(spark, clean_small):
 def test_pairs_with_large_baskets_probed(spark, sf_small, clean_small, heavy):
     got = baskets.co_purchase_pairs(clean_small, heavy_size=heavy)
     assert_matches_sql(got, baskets.CO_PURCHASE_PAIRS_SQL, sf_small)
+
+
+def test_approx_quantiles_within_rank_error(spark, sf_mid):
+    from shoplake.operators import categories
+
+    clean = cleaning.clean_events(tables.shop_events(spark, sf_mid))
+    got = {r.category_code: r for r in categories.approx_price_quantiles(clean).collect()}
+    buys = clean.filter((F.col("event_type") == "purchase") & F.col("category_code").isNotNull())
+    prices_by_code = collections.defaultdict(list)
+    for r in buys.select("category_code", "price").collect():
+        prices_by_code[r.category_code].append(r.price)
+    assert set(got) == set(prices_by_code)
+    for code, values in prices_by_code.items():
+        values.sort()
+        n = len(values)
+        assert got[code].purchases == n
+        for name, q in categories.APPROX_QUANTILES.items():
+            v = getattr(got[code], name)
+            assert v in values
+            target = math.ceil(q * n)
+            first = values.index(v) + 1
+            last = n - values[::-1].index(v)
+            # the value's ranks (all positions its ties span) reach within 1% of n of the target
+            assert first - 0.01 * n <= target <= last + 0.01 * n
