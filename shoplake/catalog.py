@@ -428,3 +428,7 @@ def user_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def session_exit_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions.session_exit_products(clean_shop_events(spark, source_dir))
+
+
+def brand_switching(spark: SparkSession, source_dir: str) -> DataFrame:
+    return brands.brand_switching(clean_shop_events(spark, source_dir))

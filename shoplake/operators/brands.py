@@ -11,6 +11,7 @@ from shoplake.functions import sqltext as S
 from shoplake.functions.calendar import utc_month_label
 from shoplake.operators.baskets import basket_pairs
 from shoplake.operators.cleaning import CLEAN_EVENTS_CTE
+from shoplake.operators.sequence import hour_bucket, order_key, with_previous
 from shoplake.schema import PURCHASE
 
 
@@ -106,6 +107,27 @@ def brand_buyer_overlap(clean: DataFrame, min_common: int = 2) -> DataFrame:
     )
 
 
+def brand_switching(clean: DataFrame) -> DataFrame:
+    """How buyers move between brands: within each buyer's timed purchases
+    of one category code (ordered by time, then brand, then product), every
+    purchase whose previous purchase in that category carried another brand
+    is a switch from that brand to this one.  Per (from_brand, to_brand):
+    switches and distinct buyers.
+
+    The previous purchase comes from the skew-safe sequence operator, so a
+    buyer with a very long purchase history is spread over time buckets.
+    """
+    buys = _purchases(clean).filter(
+        F.col("event_time").isNotNull() & F.col("brand").isNotNull() & F.col("category_code").isNotNull()
+    )
+    order = order_key("event_time", "brand", "product_id")
+    with_prev = with_previous(buys, ["user_id", "category_code"], order, hour_bucket(), ["brand"], "_prev")
+    moves = with_prev.filter(F.col("_prev").isNotNull() & (F.col("_prev.brand") != F.col("brand")))
+    return moves.groupBy(F.col("_prev.brand").alias("from_brand"), F.col("brand").alias("to_brand")).agg(
+        F.count("*").alias("switches"), F.count_distinct("user_id").alias("buyers")
+    )
+
+
 # DuckDB references for tests, over a ``shop_events`` view.
 BRAND_MONTH_CUBE_SQL = CLEAN_EVENTS_CTE + f"""
 SELECT brand, strftime(event_time AT TIME ZONE 'UTC', '%Y-%m') AS month,
@@ -157,3 +179,15 @@ SELECT brand_a, brand_b, sa.buyers AS buyers_a, sb.buyers AS buyers_b, common_bu
             // (2 * (sa.buyers + sb.buyers - common_buyers)) AS DOUBLE) / 10000 AS jaccard
 FROM pairs JOIN sizes sa ON sa.brand = brand_a JOIN sizes sb ON sb.brand = brand_b
 """
+
+BRAND_SWITCHING_SQL = CLEAN_EVENTS_CTE + """
+, ordered AS (
+    SELECT user_id, brand,
+           lag(brand) OVER (PARTITION BY user_id, category_code ORDER BY event_time, brand, product_id) AS prev
+    FROM clean_events
+    WHERE event_type = 'purchase' AND event_time IS NOT NULL AND brand IS NOT NULL
+      AND category_code IS NOT NULL
+)
+SELECT prev AS from_brand, brand AS to_brand, count(*) AS switches, count(DISTINCT user_id) AS buyers
+FROM ordered WHERE prev IS NOT NULL AND prev <> brand GROUP BY 1, 2
+"""
