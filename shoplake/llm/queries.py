@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import mixing, packing, quality, token_counts, toxicity, warc
+from shoplake.llm import (
+    mixing,
+    packing,
+    quality,
+    token_counts,
+    toxicity,
+    vector_duplicates,
+    warc,
+)
+from shoplake.llm.labelled_pages import default_tagger
+from shoplake.llm.page_text import extract_text
+from shoplake.llm.similar_documents import similar_documents as join_similar
 from shoplake.sources.tables import read_table
 from shoplake.sources.workspace import new_work_dir
 
@@ -75,3 +86,18 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages",
     )
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and duplicate groups of all embeddings within their label."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(read_table(spark, sf_dir, "pages"), default_tagger())
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share most of their runs of four words."""
+    return join_similar(read_table(spark, sf_dir, "documents"), words=4, percent=85)
