@@ -15,6 +15,7 @@ from shoplake.llm import (
     mixing,
     packing,
     quality,
+    repeated_text,
     token_counts,
     toxicity,
     vector_duplicates,
@@ -101,3 +102,9 @@ def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share most of their runs of four words."""
     return join_similar(read_table(spark, sf_dir, "documents"), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur
+    again anywhere."""
+    return repeated_text.repeated_passages(read_table(spark, sf_dir, "documents"), keep_first=False)

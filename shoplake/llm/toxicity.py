@@ -224,3 +224,17 @@ def score_toxicity(
             )
 
     return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(score, schema)
+
+
+def without_toxic(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3
+) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``; columns stay."""
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [model.probability(model.evidence(t.as_py() or "")[0]) < threshold for t in batch.column(at)]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
