@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.bit_filter import BitFilter
 from shoplake.llm.similar_documents import SliceHashes
 from shoplake.llm.tables import stored
 
@@ -57,17 +58,6 @@ def anchors(hashes: SliceHashes, size: int, min_bytes: int) -> tuple[np.ndarray,
     return lowest, values[picked]
 
 
-class BitFilter:
-    """A set of hashes in a fixed number of bits; it may hold a few more."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    def holds(self, values: np.ndarray) -> np.ndarray:
-        at = values & np.uint64(8 * len(self.bits) - 1)
-        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def possible_repeats(text: bytes, min_bytes: int, shared: BitFilter) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the passages whose anchor occurs again."""
     if len(text) < min_bytes:
@@ -153,26 +143,18 @@ def repeated_passages(
                     [pa.array(values[order].view(np.int64)), keys_of, pa.array(twice)], names=["anchor", "key", "twice"]
                 )
 
-    position = F.col("anchor").bitwiseAND(F.lit(filter_bits - 1))
     shared = (
         rows.select(F.xxhash64("text").alias("key"), "text")
         .mapInArrow(find_anchors, "anchor long, key long, twice boolean")
         .groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("twice").alias("twice"))
-        .filter("twice or low <> high")
-        .groupBy(F.shiftright(position, 15).alias("part"))
-        .agg(F.bitmap_construct_agg(position.bitwiseAND(F.lit(32767))).alias("bits"))
-        .collect()  # at most filter_bits
+        .filter("twice or low <> high").select("anchor")
     )
-    bits = np.zeros(filter_bits // 8, np.uint8)
-    for r in shared:
-        bits[r.part * 4096 : r.part * 4096 + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
-    preselected = docs.sparkSession.sparkContext.broadcast(bits)
+    preselected = docs.sparkSession.sparkContext.broadcast(BitFilter.of(shared, filter_bits))
 
     def candidates(left: pa.Table, first_of: dict[int, int]) -> Iterator[tuple[int, int, bytes, np.ndarray, np.ndarray]]:
         """Of a block's documents in order: row, start of their passages in the
         block, text, positions and hashes."""
         ids, texts, at = left.column("id").to_numpy(), left.column("text"), 0
-        filter_ = BitFilter(preselected.value)
         done = set()
         for row in np.argsort(ids, kind="stable").tolist():
             data = texts[row].as_py().encode()
@@ -180,7 +162,7 @@ def repeated_passages(
             if id_ in first_of and (first_of[id_] != id_ or id_ in done):
                 starts, values = np.zeros(0, int), np.zeros(0, np.uint64)
             else:
-                starts, values = possible_repeats(data, min_bytes, filter_)
+                starts, values = possible_repeats(data, min_bytes, preselected.value)
                 done.add(id_)
             yield row, at, data, starts, values
             at += len(starts)

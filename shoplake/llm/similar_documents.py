@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.bit_filter import BitFilter
 from shoplake.llm.components import connected_components
 from shoplake.llm.tables import stored
 
@@ -82,6 +83,8 @@ def shingle_sets(texts: Sequence[str | None], words: int) -> list[np.ndarray]:
 
 def leading(size: int, percent: int) -> int:
     """How many leading shingles a set shares one of with any similar set."""
+    if not size:
+        return 0
     return size - -(-percent * size // 100) + 1
 
 
@@ -131,6 +134,7 @@ def similar_documents(
     words: int = 5,
     percent: int = 80,
     piece: int = 256,
+    filter_bits: int = 1 << 27,
 ) -> DataFrame:
     """Returns id_col, n_shingles and component_id for every row.
 
@@ -138,52 +142,44 @@ def similar_documents(
     least ``percent`` hundredths; component_id is the smallest id reachable by
     links.  NULL and empty texts have no shingles and link with nothing.  Ids
     are whole numbers; rows that repeat an id are one document with the links
-    of all of them.  Groups are cut into pieces of about ``piece`` documents."""
+    of all of them.  Groups are cut into pieces of about ``piece`` documents.
+    ``filter_bits``, a power of two, bounds the memory that orders shingles; if
+    it is small for a corpus, more documents are compared."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Kind 0: a document, its number of shingles and a digest of its set.
-        # Kind 1: a shingle that several different sets of this task have.
-        names = ["kind", "id", "n", "high", "low"]
         for whole in batches:
-            seen, tokens = set(), []
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 sets = shingle_sets(batch.column(1).to_pylist(), words)
+                # Two sums over the set, one of them of other hashes: its digest.
                 sums = [(int(s.sum(dtype=np.uint64)), int(mixed(s ^ np.uint64(BASE)).sum(dtype=np.uint64))) for s in sets]
-                for s, key in zip(sets, sums, strict=True):
-                    if key not in seen:
-                        seen.add(key)
-                        tokens.append(s)
                 digests = np.array(sums, np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.zeros(len(sets), np.int8)), batch.column(0),
-                     pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1])],
-                    names=names,
+                    [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array(digests[:, 0]), pa.array(digests[:, 1])],
+                    names=["id", "n", "high", "low"],
                 )
-            token, n = np.unique(np.concatenate(tokens), return_counts=True)
-            token, n = token[n > 1], n[n > 1]
-            zeros = pa.array(np.zeros(len(n), np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.ones(len(n), np.int8)), zeros, pa.array(n), pa.array(token.view(np.int64)), zeros],
-                names=names,
-            )
-
-    described = stored(rows.mapInArrow(describe, "kind byte, id long, n long, high long, low long"), "shingle-sets")
-    sizes = described.filter("kind = 0").select("id", "n", "high", "low")
+
+    sizes = stored(rows.mapInArrow(describe, "id long, n long, high long, low long"), "shingle-sets")
     # Equal sets are one class, represented by its smallest id.
     classes = stored(
         sizes.filter("n > 0 and id is not null").groupBy("n", "high", "low").agg(F.min("id").alias("first")), "equal-sets"
     )
-    # Common shingles go last in the order, so that few documents lead with
-    # them.  Their number is bounded whatever the corpus: each takes at least
-    # that share of all shingles.
-    total = classes.agg(F.sum("n")).first()[0] or 0
-    common = (
-        described.filter("kind = 1").groupBy("high").agg(F.sum("n").alias("n"))
-        .filter(F.col("n") >= max(64, total >> 17)).select("high").collect()
+    # Shingles of several documents go last in the order, so that only documents
+    # which consist of them lead with any.  Looking for them among the first of
+    # each set by hash, twice as many as lead, is enough to find most.
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                sets = shingle_sets(whole.column(0).slice(at, 512).to_pylist(), words)
+                firsts = np.concatenate([s[: 2 * leading(len(s), percent)] for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(firsts.view(np.int64))], names=["token"])
+
+    repeated = rows.select("text").mapInArrow(early, "token long").groupBy("token").agg(F.count("*").alias("n"))
+    late = docs.sparkSession.sparkContext.broadcast(
+        BitFilter.of(repeated.filter("n > 1").select("token"), filter_bits)
     )
-    late = np.sort(np.array([r.high for r in common], np.int64).view(np.uint64))
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -191,8 +187,8 @@ def similar_documents(
                 batch = whole.slice(at, 512)
                 firsts, counts = [], []
                 for s in shingle_sets(batch.column(1).to_pylist(), words):
-                    last = np.isin(s, late) if len(late) else np.zeros(len(s), bool)
-                    firsts.append(np.concatenate([s[~last], s[last]])[: leading(len(s), percent)] if len(s) else s)
+                    last = late.value.holds(s)
+                    firsts.append(np.concatenate([s[~last], s[last]])[: leading(len(s), percent)])
                     counts.append(len(firsts[-1]))
                 places = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])
                 ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts)))

@@ -3,16 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from shoplake.sources.workspace import new_work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that run within free their shuffle files when they end.
+
+    For queries whose result is stored or collected: nothing reads the files
+    again, and a long job would otherwise fill the disks with them."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
@@ -20,7 +40,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage: what follows reads the files, whichever executors
     are lost meanwhile, and every reader sees the same rows."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with brief_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
