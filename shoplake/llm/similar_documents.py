@@ -185,25 +185,28 @@ def similar_documents(
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
-                firsts, counts = [], []
+                firsts, counts, sizes_ = [], [], []
                 for s in shingle_sets(batch.column(1).to_pylist(), words):
                     last = late.value.holds(s)
                     firsts.append(np.concatenate([s[~last], s[last]])[: leading(len(s), percent)])
                     counts.append(len(firsts[-1]))
-                places = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])
-                ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+                    sizes_.append(len(s))
+                rest = np.concatenate([np.arange(n, n - c, -1, dtype=np.int32) for n, c in zip(sizes_, counts, strict=True)])
+                owner = np.repeat(np.arange(len(counts)), counts)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.concatenate(firsts).view(np.int64)), pa.array(places)], names=["id", "token", "place"]
+                    [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(firsts).view(np.int64)),
+                     pa.array(np.array(sizes_, np.int32)[owner]), pa.array(rest)],
+                    names=["id", "token", "n", "rest"],
                 )
 
     leads = stored(
-        rows.filter("id is not null").mapInArrow(lead, "id long, token long, place int")
+        rows.filter("id is not null").mapInArrow(lead, "id long, token long, n int, rest int")
         .join(classes.select(F.col("first").alias("id")), "id", "left_semi"),
         "leading-shingles",
     )
     shared = stored(leads.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token"), "shared-shingles")
     matrix = stored(leads.join(shared, "token"), "shingle-documents")
-    groups = matrix.groupBy("id").agg(F.min(F.struct("place", "token"))["token"].alias("group"))
+    groups = matrix.groupBy("id").agg(F.max(F.struct("rest", "token"))["token"].alias("group"))
     sizes_of = groups.groupBy("group").agg(F.ceil(F.count("*") / piece).cast("int").alias("pieces"))
     members = stored(
         groups.join(stored(sizes_of, "group-sizes"), "group")
@@ -235,29 +238,40 @@ def similar_documents(
             seats.join(sets, "id").groupBy("group", "piece").applyInArrow(compare, "a long, b long"), "similar-documents"
         )
 
-    # The token-group matrix: which pieces of which groups a shingle leads to.
-    of_token = lambda *more: matrix.select("token", "id").join(members, "id").select("token", "group", "piece", *more).distinct()
-    # First, documents meet their own piece and one piece of every group they
-    # could have links in.  That connects nearly all that is connected.
-    lists = matrix.select("token", "id")
-    first = lists.join(of_token().groupBy("token", "group").agg(F.min("piece").alias("piece")), "token")
-    near = open_groups(members.unionByName(first.select("id", "group", "piece")).distinct())
-    # Then they visit only pieces with members they are not yet connected to.
-    part = connected_components(near)
-    joined = members.join(part.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "group", "piece", F.coalesce("component_id", "id").alias("component")
-    )
-    joined = stored(joined, "group-components")
-    of_piece = stored(
-        matrix.select("token", "id").join(joined, "id").groupBy("token", "group", "piece")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high")),
-        "shingle-groups",
-    )
-    rest = (
-        lists.join(joined.select("id", "component"), "id").join(of_piece, "token")
-        .filter("low <> component or high <> component").select("id", "group", "piece").distinct()
-    )
-    links = near.unionByName(open_groups(stored(rest, "group-visits")))
+    def visits(parts: DataFrame, one_piece: bool = False) -> DataFrame:
+        """The pieces of groups that each document could have links in; with
+        ``one_piece``, at most one for each of its shingles.
+
+        ``parts`` has the members with the component that each is known to be
+        in; only other components are of interest.  The token-group matrix has
+        a row per shingle and piece.  Two sets of sizes n and m that link have
+        at least ``need`` shingles in common; so neither has fewer than that
+        from their first common shingle on (``rest``)."""
+        held = matrix.join(parts, "id").groupBy("token", "group", "piece").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("longest"),
+        )
+        if one_piece:
+            row = F.struct("group", "piece", "low", "high", "least", "most", "longest")
+            held = held.groupBy("token").agg(F.min(row).alias("row")).select("token", "row.*")
+        smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * percent / 100))
+        need = F.ceil((F.col("n") + smallest) * percent / (100 + percent))
+        return (
+            matrix.join(parts.select("id", "component"), "id").join(stored(held, "token-groups"), "token")
+            .filter("low <> component or high <> component")
+            .filter((F.col("most") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("least") * percent))
+            .filter((F.col("rest") >= need) & (F.col("longest") >= need))
+            .select("id", "group", "piece").distinct()
+        )
+
+    # First, documents meet their own piece and one for each of their shingles,
+    # however many lead with it.  That connects nearly all that is connected.
+    first = visits(members.withColumn("component", F.col("id")), one_piece=True)
+    near = open_groups(stored(members.unionByName(first).distinct(), "group-visits"))
+    # Then they visit the pieces with members they are not yet connected to.
+    known = connected_components(near).withColumnRenamed("node", "id")
+    joined = members.join(known, "id", "left").select("id", "group", "piece", F.coalesce("component_id", "id").alias("component"))
+    links = near.unionByName(open_groups(stored(visits(stored(joined, "group-components")), "group-visits")))
     parts = connected_components(links).select(F.col("node").alias("first"), "component_id")
     found = stored(
         classes.join(parts, "first", "left").withColumn("component_id", F.coalesce("component_id", "first")), "classes"
