@@ -315,16 +315,15 @@ def product_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame
     return history.product_attribute_history(clean_shop_events(spark, source_dir))
 
 
-ARRIVALS_FILE = "event_arrivals.parquet"
-
-
 def arrival_lag_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.arrival_lag_stats(tables.event_arrivals(spark, source_dir))
 
 
 def _arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The arrival table of ``source_dir`` read as a stream."""
-    return arrival_stream(spark, source_dir, file_glob=ARRIVALS_FILE)
+    # The last letter as a pattern: a stream reads a single file only through one,
+    # and it matches a folder of part files as well.
+    return arrival_stream(spark, tables.table_path(source_dir, tables.EVENT_ARRIVALS)[:-1] + "[t]")
 
 
 def resume_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,7 +340,7 @@ def stream_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
     clean_table.maintain_clean_table(
         _arrivals(spark, source_dir), table, f"{root}/checkpoint", f"{root}/staging"
     )
-    return storage.partitioned_scan(spark, table)
+    return storage.partitioned_scan(spark, table, missing_ok=True)
 
 
 def stream_brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

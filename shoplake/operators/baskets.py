@@ -21,8 +21,6 @@ from shoplake.operators.cleaning import CLEAN_EVENTS_CTE
 from shoplake.schema import PURCHASE
 
 MIN_PAIR_SESSIONS = 2
-# Baskets with more distinct products than this do not emit all their pairs.
-HEAVY_BASKET = 1000
 MIN_SUPPORT = 0.001
 MIN_ITEMSET_BASKETS = 2
 MIN_CONFIDENCE = 0.1
@@ -32,46 +30,18 @@ def _purchases(clean: DataFrame) -> DataFrame:
     return clean.filter(F.col("event_type") == F.lit(PURCHASE))
 
 
-def basket_pairs(baskets: DataFrame, heavy_size: int = HEAVY_BASKET) -> DataFrame:
+def basket_pairs(baskets: DataFrame) -> DataFrame:
     """(product_a, product_b, basket) for every basket holding both products
-    (a < b), from distinct (basket, product) rows.
-
-    Pairs are emitted inside baskets of at most ``heavy_size`` products.  A
-    larger basket does not emit all its pairs: only pairs that also occur in
-    another basket can matter, so the candidates are the pairs seen in small
-    baskets and the pairs shared by two large baskets, and each candidate is
-    then checked against the large baskets that hold its first product.
-    """
-    sizes = baskets.groupBy("basket").agg(F.count("*").alias("_size"))
-    tagged = baskets.join(sizes, "basket")
-    light = tagged.filter(F.col("_size") <= heavy_size).select("basket", "product")
-    heavy = tagged.filter(F.col("_size") > heavy_size).select("basket", "product")
-
-    def pairs_within(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        return (
-            left.withColumnRenamed("product", "product_a")
-            .join(right.withColumnRenamed("product", "product_b"), on)
-            .filter(F.col("product_a") < F.col("product_b"))
-        )
-
-    light_pairs = pairs_within(light, light, ["basket"]).select("product_a", "product_b", "basket")
-    shared = (
-        heavy.withColumnRenamed("basket", "_b1")
-        .join(heavy.withColumnRenamed("basket", "_b2"), "product")
-        .filter(F.col("_b1") < F.col("_b2"))
+    (a < b), from distinct (basket, product) rows."""
+    return (
+        baskets.withColumnRenamed("product", "product_a")
+        .join(baskets.withColumnRenamed("product", "product_b"), "basket")
+        .filter(F.col("product_a") < F.col("product_b"))
+        .select("product_a", "product_b", "basket")
     )
-    heavy_candidates = pairs_within(shared, shared, ["_b1", "_b2"]).select("product_a", "product_b")
-    candidates = light_pairs.select("product_a", "product_b").union(heavy_candidates).distinct()
-    holding_a = candidates.join(heavy.withColumnRenamed("product", "product_a"), "product_a")
-    heavy_hits = holding_a.join(
-        heavy.withColumnRenamed("product", "product_b"), ["basket", "product_b"], "left_semi"
-    ).select("product_a", "product_b", "basket")
-    return light_pairs.unionByName(heavy_hits)
 
 
-def co_purchase_pairs(
-    clean: DataFrame, min_sessions: int = MIN_PAIR_SESSIONS, heavy_size: int = HEAVY_BASKET
-) -> DataFrame:
+def co_purchase_pairs(clean: DataFrame, min_sessions: int = MIN_PAIR_SESSIONS) -> DataFrame:
     """Product pairs (a < b) bought together in at least ``min_sessions``
     sessions: the number of such sessions and the distinct users among
     those sessions' purchase rows."""
@@ -81,7 +51,7 @@ def co_purchase_pairs(
         F.col("_baskets") >= min_sessions
     )
     kept = baskets.join(frequent.select("product"), "product", "left_semi")
-    in_basket = basket_pairs(kept, heavy_size)
+    in_basket = basket_pairs(kept)
     counted = in_basket.groupBy("product_a", "product_b").agg(F.count("*").alias("sessions")).filter(
         F.col("sessions") >= min_sessions
     )
@@ -105,7 +75,10 @@ def _fp_growth(baskets: DataFrame, min_support: float, min_baskets: int, min_con
     min_count = max(min_baskets, math.ceil(Decimal(str(min_support)) * n))
     # FP-growth keeps sets in at least ceil(support * n) baskets; half a
     # basket below the target count makes that ceiling exactly min_count.
-    support = (min_count - 0.5) / n if n else 1.0
+    if min_count > n:
+        baskets, support = baskets.limit(0), 1.0  # no set can be in enough baskets
+    else:
+        support = (min_count - 0.5) / n
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     return model, n
 

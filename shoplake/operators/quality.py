@@ -139,7 +139,7 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-FILE_MONTH_PATTERN = r"^shop-(\d{4})-(\d{2})\.csv$"
+FILE_MONTH_PATTERN = r"^shop-(\d{4})-(0[1-9]|1[0-2])\.csv$"
 
 
 def late_file_rows(raw: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from shoplake.operators.cleaning import clean_events_cte
 from shoplake.schema import CLEAN_COLUMNS, EVENT_COLUMNS, EVENT_KEY, MONTH_PARTITION
 from shoplake.sources import storage
 from shoplake.sources.feed import PARSED_FEED_CTE
-from shoplake.sources.workspace import path_exists
+from shoplake.sources.workspace import path_exists, table_complete
 
 Month = tuple[int, int]
 
@@ -78,7 +78,12 @@ def merge_into_clean(spark: SparkSession, incoming_raw: DataFrame, table: str, s
     """Upsert raw rows into the clean table by event key: rows that pass
     cleaning replace the stored row with the same key (a corrected price
     wins), other keys keep their stored row.  Only months with incoming
-    keys are rewritten; NULL times match NULL times."""
+    keys are rewritten; NULL times match NULL times.  ``staging`` is a folder
+    for this merge alone: with it, a merge that was stopped can run again."""
+    if table_complete(spark, staging):
+        # An earlier attempt of this merge stopped while it replaced months.
+        storage.replace_partitions(storage.partitioned_scan(spark, staging), table)
+        return
     incoming = cleaning.clean_events(incoming_raw.select(*EVENT_COLUMNS)).persist()
     try:
         months = [tuple(r) for r in incoming.select(*MONTH_PARTITION).distinct().collect()]

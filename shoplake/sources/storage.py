@@ -70,14 +70,17 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str] = MONTH_PARTI
     )
 
 
-def partitioned_scan(spark: SparkSession, path: str) -> DataFrame:
+def partitioned_scan(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Read the month-partitioned clean table in its original column order.
 
     The schema is declared, so partition values keep their int type and the
-    partition columns do not move to the end of the schema.  A table that
-    was never written reads as empty.
+    partition columns do not move to the end of the schema.  A missing table is
+    an error; with ``missing_ok``, for the sink of a stream that may have seen
+    no rows, it reads as empty.
     """
-    return read_parquet_or_empty(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    if missing_ok:
+        return read_parquet_or_empty(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def months_predicate(months: Sequence[tuple]) -> F.Column:

@@ -17,7 +17,7 @@ from shoplake.functions import sqltext as S
 from shoplake.operators import cleaning
 from shoplake.schema import EVENT_COLUMNS, MONTH_PARTITION
 from shoplake.sources import storage
-from shoplake.sources.workspace import path_exists
+from shoplake.sources.workspace import path_exists, table_complete
 from shoplake.streaming.source import run_until_caught_up
 
 
@@ -30,6 +30,11 @@ def merge_into_clean(
     written there first because a table cannot be overwritten while it is
     being read.
     """
+    if table_complete(spark, staging):
+        # An earlier attempt stopped while it replaced months: the staged rows
+        # are whole, the table may not be.
+        storage.replace_partitions(storage.partitioned_scan(spark, staging), table)
+        return
     incoming = cleaning.clean_events(incoming_raw).persist()
     try:
         months = [tuple(r) for r in incoming.select(*MONTH_PARTITION).distinct().collect()]

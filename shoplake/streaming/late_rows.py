@@ -2,22 +2,15 @@
 
 A row is late when its event time is more than two hours before the
 largest event time among rows with a smaller stream offset in its shard.
-The frontier of each shard is one timestamp of checkpointed state, kept by
-``applyInPandasWithState``; within a micro-batch the shard's rows are
-sorted by offset and compared with the running maximum in vectorised
-pandas code.
+Every micro-batch stores the frontier that it leaves, one row per shard, and
+starts from those of the batches before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions.calendar import MICROS_PER_HOUR, MICROS_PER_SECOND
 from shoplake.schema import ARRIVAL_SCHEMA
@@ -26,73 +19,37 @@ from shoplake.streaming.source import run_until_caught_up
 
 SHARD_BITS = 40
 LATE_AFTER_MICROS = 2 * MICROS_PER_HOUR
-_NULL = np.iinfo(np.int64).min
-
-# Rows travel through pandas with instants as epoch microseconds, so no
-# time zone conversion can shift them.
-_INSTANTS = ("arrival_time", "event_time")
-_FLOW_FIELDS = [
-    T.StructField(f"{f.name}_us", T.LongType()) if f.name in _INSTANTS else f for f in ARRIVAL_SCHEMA.fields
-]
-_FLOW_SCHEMA = T.StructType(_FLOW_FIELDS + [T.StructField("behind_us", T.LongType())])
-_STATE_SCHEMA = T.StructType([T.StructField("frontier_us", T.LongType())])
+_FRONTIER_SCHEMA = "_shard bigint, frontier timestamp, batch int"
 
 
 def shard() -> F.Column:
     return F.shiftright(F.col("stream_offset"), SHARD_BITS)
 
 
-def _late_in_shard(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("stream_offset", kind="stable")
-    times = rows["event_time_us"].fillna(_NULL).astype("int64").to_numpy()
-    frontier = int(state.get[0]) if state.exists else _NULL
-    running = np.maximum.accumulate(np.concatenate([[frontier], times]))
-    before = running[:-1]
-    known = (times != _NULL) & (before != _NULL)
-    behind = np.where(known, before - np.where(known, times, 0), 0)
-    late = known & (behind > LATE_AFTER_MICROS)
-    state.update((int(running[-1]),))
-    out = rows.loc[late, [f.name for f in _FLOW_FIELDS]].copy()
-    out["event_time_us"] = times[late]
-    out["behind_us"] = behind[late]
-    yield out
-
-
-def late_rows(stream: DataFrame) -> DataFrame:
-    """Streaming late rows: the eleven arrival columns and behind_seconds."""
-    flow = stream.select(
-        shard().alias("shard"),
-        *[
-            F.unix_micros(c).alias(f"{c}_us") if c in _INSTANTS else F.col(c)
-            for c in ARRIVAL_SCHEMA.fieldNames()
-        ],
-    )
-    late = flow.groupBy("shard").applyInPandasWithState(
-        _late_in_shard, _FLOW_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return late.select(
-        *[
-            F.timestamp_micros(f"{c}_us").alias(c) if c in _INSTANTS else F.col(c)
-            for c in ARRIVAL_SCHEMA.fieldNames()
-        ],
-        (F.col("behind_us") / F.lit(float(MICROS_PER_SECOND))).alias("behind_seconds"),
-    )
+def write_late_rows(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append late rows to the side table at ``sink`` until caught up.
 
+    Rows and frontiers are stored under the number of their micro-batch, so a
+    batch that runs again replaces what it wrote before."""
+    frontiers = f"{sink.rstrip('/')}-frontiers"
 
-def write_late_rows(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append late rows to the side table at ``sink`` until caught up."""
-    writer = (
-        late_rows(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
-    run_until_caught_up(writer)
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        known = read_parquet_or_empty(spark, frontiers, _FRONTIER_SCHEMA).filter(F.col("batch") < number)
+        late = late_rows_batch(batch, known=known.groupBy("_shard").agg(F.max("frontier").alias("_known")))
+        late.write.mode("overwrite").parquet(f"{sink}/batch={number}")
+        left = batch.groupBy(shard().alias("_shard")).agg(F.max("event_time").alias("frontier"))
+        left.write.mode("overwrite").parquet(f"{frontiers}/batch={number}")
+
+    run_until_caught_up(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
-def late_rows_batch(arrivals: DataFrame, offsets_per_bucket: int = 1 << 16) -> DataFrame:
-    """The same late rows computed from a bounded arrivals table.
+def late_rows_batch(
+    arrivals: DataFrame, offsets_per_bucket: int = 1 << 16, known: DataFrame | None = None
+) -> DataFrame:
+    """The late rows of a bounded arrivals table: its eleven columns and
+    behind_seconds.  ``known`` has the frontier (_known) that a _shard had
+    reached before.
 
     The frontier before each row is a running maximum per shard; it is
     computed per (shard, offset bucket) and carried across buckets from a
@@ -108,6 +65,8 @@ def late_rows_batch(arrivals: DataFrame, offsets_per_bucket: int = 1 << 16) -> D
     buckets = keyed.groupBy("_shard", "_bucket").agg(F.max("event_time").alias("_last"))
     earlier = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("_shard", "_bucket", F.max("_last").over(earlier).alias("_cross"))
+    if known is not None:
+        buckets = buckets.join(known, "_shard", "left").withColumn("_cross", F.greatest("_cross", "_known"))
     frontier = F.greatest(F.col("_in"), F.col("_cross"))
     behind = F.unix_micros(frontier) - F.unix_micros("event_time")
     return (
@@ -136,4 +95,4 @@ LATE_ROWS_SCHEMA = T.StructType(list(ARRIVAL_SCHEMA.fields) + [T.StructField("be
 
 
 def read_late_rows(spark, sink: str) -> DataFrame:
-    return read_parquet_or_empty(spark, sink, LATE_ROWS_SCHEMA)
+    return read_parquet_or_empty(spark, sink, LATE_ROWS_SCHEMA).select(*LATE_ROWS_SCHEMA.names)

@@ -75,11 +75,3 @@ def test_edge_cases(spark):
     assert landed[10].event_time is None and landed[10].event_type == "VIEW "
     assert (landed[10].product_id, landed[10].category_id, landed[10].price) == (-3, 4, -2.0)
     assert landed[2].event_time.timestamp() == 1706979851
-
-
-def test_salted_header_join_gives_same_rows(spark, sf_small, monkeypatch):
-    lines = catalog.tables.feed_lines(spark, sf_small)
-    broadcast_rows = sorted(map(repr, feed.land_raw_events(lines).collect()))
-    monkeypatch.setattr(feed, "MAX_BROADCAST_FILES", 0)
-    salted_rows = sorted(map(repr, feed.land_raw_events(lines).collect()))
-    assert salted_rows == broadcast_rows

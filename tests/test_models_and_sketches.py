@@ -174,10 +174,18 @@ def test_models(spark, clean_small):
     assert {r.segment for r in segments} <= set(range(models.SEGMENTS))
 
 
-@pytest.mark.parametrize("heavy", [1, 2])
-def test_pairs_with_large_baskets_probed(spark, sf_small, clean_small, heavy):
-    got = baskets.co_purchase_pairs(clean_small, heavy_size=heavy)
-    assert_matches_sql(got, baskets.CO_PURCHASE_PAIRS_SQL, sf_small)
+def test_every_pair_of_a_single_basket_counts(spark, clean_small):
+    got = {(r.product_a, r.product_b): r.sessions for r in baskets.co_purchase_pairs(clean_small, min_sessions=1).collect()}
+    bought = collections.defaultdict(set)
+    for r in clean_small.filter("event_type = 'purchase' and user_session is not null").collect():
+        bought[r.user_session].add(r.product_id)
+    want = collections.Counter((a, b) for items in bought.values() for a in items for b in items if a < b)
+    assert got == want and 1 in want.values()
+
+
+def test_itemsets_of_a_single_buyer_are_none(clean_small):
+    one = clean_small.filter("event_type = 'purchase'").limit(1)
+    assert baskets.frequent_itemsets(one).isEmpty()
 
 
 def test_approx_quantiles_within_rank_error(spark, sf_mid):

@@ -71,7 +71,7 @@ def test_failure_stops_and_resume_rebuilds(spark, sf_small, monkeypatch):
 def test_month_read_prunes_partitions(spark, sf_small):
     df = catalog.read_clean_month(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_year" in plan or "event_year" in plan
+    assert "PartitionFilters: [isnotnull(event_year" in plan
     assert {(r.event_year, r.event_month) for r in df.select("event_year", "event_month").distinct().collect()} == {(2023, 11)}
 
 
