@@ -233,7 +233,10 @@ def similar_documents(
         pieces = visits.select("group", "piece").distinct()
         hosts = members.join(pieces, ["group", "piece"], "left_semi").withColumn("member", F.lit(True))
         guests = visits.join(members, ["id", "group", "piece"], "left_anti").withColumn("member", F.lit(False))
-        seats = hosts.unionByName(guests)
+        seats = stored(hosts.unionByName(guests), "group-seats")
+        # A piece that nobody else visits has nothing to compare.
+        shared = seats.groupBy("group", "piece").agg(F.count("*").alias("seats")).filter("seats > 1").select("group", "piece")
+        seats = seats.join(shared, ["group", "piece"], "left_semi")
         return stored(
             seats.join(sets, "id").groupBy("group", "piece").applyInArrow(compare, "a long, b long"), "similar-documents"
         )
