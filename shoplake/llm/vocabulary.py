@@ -7,7 +7,7 @@ import re
 from functools import lru_cache
 
 #: Unicode white space, as the tokenizers' split patterns understand ``\s``.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: A word with its leading space, or white space that belongs to no word.
 #: Byte-level BPE never merges across these chunks, so that each distinct
