@@ -28,6 +28,8 @@ LOWER = bytes(range(97, 123))
 FOLD = bytes.maketrans(UPPER, LOWER)
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+#: Shingles are ordered by how many of these numbers of documents they exceed.
+COMMON = (1, 4, 32, 256)
 BYTE_VALUES = np.random.default_rng(64).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -185,34 +187,31 @@ def similar_documents(
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
-                firsts, counts, sizes_ = [], [], []
+                firsts = []
                 for s in shingle_sets(batch.column(1).to_pylist(), words):
                     last = late.value.holds(s)
                     firsts.append(np.concatenate([s[~last], s[last]])[: leading(len(s), percent)])
-                    counts.append(len(firsts[-1]))
-                    sizes_.append(len(s))
-                rest = np.concatenate([np.arange(n, n - c, -1, dtype=np.int32) for n, c in zip(sizes_, counts, strict=True)])
-                owner = np.repeat(np.arange(len(counts)), counts)
+                owner = np.repeat(np.arange(len(firsts)), [len(f) for f in firsts])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(firsts).view(np.int64)),
-                     pa.array(np.array(sizes_, np.int32)[owner]), pa.array(rest)],
-                    names=["id", "token", "n", "rest"],
+                    [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(firsts).view(np.int64))],
+                    names=["id", "token"],
                 )
 
     leads = stored(
-        rows.filter("id is not null").mapInArrow(lead, "id long, token long, n int, rest int")
+        rows.filter("id is not null").mapInArrow(lead, "id long, token long")
         .join(classes.select(F.col("first").alias("id")), "id", "left_semi"),
         "leading-shingles",
     )
-    shared = stored(leads.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token"), "shared-shingles")
-    matrix = stored(leads.join(shared, "token"), "shingle-documents")
-    groups = matrix.groupBy("id").agg(F.max(F.struct("rest", "token"))["token"].alias("group"))
-    sizes_of = groups.groupBy("group").agg(F.ceil(F.count("*") / piece).cast("int").alias("pieces"))
-    members = stored(
-        groups.join(stored(sizes_of, "group-sizes"), "group")
-        .select("id", "group", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int").alias("piece")),
-        "groups",
-    )
+
+    def shared_rows(leads: DataFrame, purpose: str) -> DataFrame:
+        """The rows of ``leads`` whose shingle leads several documents."""
+        shared = leads.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token")
+        return stored(leads.join(stored(shared, "shared-shingles"), "token"), purpose)
+
+    # Only documents that share a leading shingle can have a link.  Among them,
+    # shingles are ordered anew, by how many documents have them, so that a
+    # passage that many share leads only those that hold little else.
+    candidates = shared_rows(leads, "candidates").select("id").distinct()
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -221,7 +220,51 @@ def similar_documents(
                 found = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist(), words)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "set"])
 
-    sets = stored(rows.join(members.select("id"), "id", "left_semi").mapInArrow(sets_of, "id long, set binary"), "member-sets")
+    sets = stored(rows.join(candidates, "id", "left_semi").mapInArrow(sets_of, "id long, set binary"), "candidate-sets")
+
+    def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                found = whole.column(0).slice(at, 512).to_pylist()
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(found), np.int64))], names=["token"])
+
+    held_by = stored(
+        sets.select("set").mapInArrow(tokens_of, "token long").groupBy("token").agg(F.count("*").alias("n")).filter("n > 1"),
+        "shingle-counts",
+    )
+    common = docs.sparkSession.sparkContext.broadcast(
+        [BitFilter.of(held_by.filter(F.col("n") > n).select("token"), filter_bits) for n in COMMON]
+    )
+
+    def lead_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                found = [np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(1)]
+                sizes_ = np.array([len(s) for s in found], np.int32)
+                counts = np.array([leading(n, percent) for n in sizes_.tolist()], int)
+                firsts = []
+                for s, count in zip(found, counts.tolist(), strict=True):
+                    level = np.sum([f.holds(s) for f in common.value], axis=0)
+                    firsts.append(s[np.argsort(level, kind="stable")[:count]])
+                owner = np.repeat(np.arange(len(found)), counts)
+                place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(firsts).view(np.int64)),
+                     pa.array(sizes_[owner]), pa.array((sizes_[owner] - place).astype(np.int32))],
+                    names=["id", "token", "n", "rest"],
+                )
+
+    matrix = shared_rows(
+        stored(sets.mapInArrow(lead_rarest, "id long, token long, n int, rest int"), "rarest-shingles"), "shingle-documents"
+    )
+    groups = matrix.groupBy("id").agg(F.max(F.struct("rest", "token"))["token"].alias("group"))
+    sizes_of = groups.groupBy("group").agg(F.ceil(F.count("*") / piece).cast("int").alias("pieces"))
+    members = stored(
+        groups.join(stored(sizes_of, "group-sizes"), "group")
+        .select("id", "group", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int").alias("piece")),
+        "groups",
+    )
 
     def compare(table: pa.Table) -> pa.Table:
         found = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("set")]
@@ -246,22 +289,24 @@ def similar_documents(
         ``one_piece``, at most one for each of its shingles.
 
         ``parts`` has the members with the component that each is known to be
-        in; only other components are of interest.  The token-group matrix has
-        a row per shingle and piece.  Two sets of sizes n and m that link have
-        at least ``need`` shingles in common; so neither has fewer than that
-        from their first common shingle on (``rest``)."""
+        in and its size.  Only other components are of interest, and of two
+        components, the documents of the smaller one visit the larger.  The
+        token-group matrix has a row per shingle and piece.  Two sets of sizes n
+        and m that link have at least ``need`` shingles in common; so neither has
+        fewer than that from their first common shingle on (``rest``)."""
+        place = F.struct("size", "component")
         held = matrix.join(parts, "id").groupBy("token", "group", "piece").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.max(place).alias("top"),
             F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("longest"),
         )
         if one_piece:
-            row = F.struct("group", "piece", "low", "high", "least", "most", "longest")
+            row = F.struct("group", "piece", "top", "least", "most", "longest")
             held = held.groupBy("token").agg(F.min(row).alias("row")).select("token", "row.*")
         smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * percent / 100))
         need = F.ceil((F.col("n") + smallest) * percent / (100 + percent))
         return (
-            matrix.join(parts.select("id", "component"), "id").join(stored(held, "token-groups"), "token")
-            .filter("low <> component or high <> component")
+            matrix.join(parts.select("id", "component", "size"), "id").join(stored(held, "token-groups"), "token")
+            .filter(F.lit(one_piece) | (F.col("top") > place))
             .filter((F.col("most") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("least") * percent))
             .filter((F.col("rest") >= need) & (F.col("longest") >= need))
             .select("id", "group", "piece").distinct()
@@ -269,11 +314,15 @@ def similar_documents(
 
     # First, documents meet their own piece and one for each of their shingles,
     # however many lead with it.  That connects nearly all that is connected.
-    first = visits(members.withColumn("component", F.col("id")), one_piece=True)
+    alone = members.select("*", F.col("id").alias("component"), F.lit(1).cast("long").alias("size"))
+    first = visits(alone, one_piece=True)
     near = open_groups(stored(members.unionByName(first).distinct(), "group-visits"))
     # Then they visit the pieces with members they are not yet connected to.
     known = connected_components(near).withColumnRenamed("node", "id")
-    joined = members.join(known, "id", "left").select("id", "group", "piece", F.coalesce("component_id", "id").alias("component"))
+    sizes_known = known.groupBy("component_id").agg(F.count("*").alias("size"))
+    joined = members.join(known.join(sizes_known, "component_id"), "id", "left").select(
+        "id", "group", "piece", F.coalesce("component_id", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+    )
     links = near.unionByName(open_groups(stored(visits(stored(joined, "group-components")), "group-visits")))
     parts = connected_components(links).select(F.col("node").alias("first"), "component_id")
     found = stored(
