@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions.calendar import utc_date
 from shoplake.operators import cleaning, summaries
 from shoplake.operators.cleaning import clean_events_cte
 from shoplake.schema import CLEAN_COLUMNS, EVENT_COLUMNS, EVENT_KEY, MONTH_PARTITION
@@ -29,24 +29,25 @@ Month = tuple[int, int]
 
 
 def _in_months(months: Iterable[Month]) -> F.Column:
-    d = utc_date("event_time")
-    pairs = [(F.year(d) == F.lit(y)) & (F.month(d) == F.lit(m)) for y, m in months]
+    """Rows whose event time lies in one of the months, in UTC.  Time ranges,
+    unlike calendar fields, reach the scan and skip files and row groups."""
     cond = F.lit(False)
-    for p in pairs:
-        cond = cond | p
+    for y, m in months:
+        start, end = (datetime(y + n // 12, n % 12 + 1, 1, tzinfo=timezone.utc) for n in (m - 1, m))
+        cond = cond | ((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
     return cond
 
 
-def _clear_months(spark: SparkSession, table: str, months: Iterable[Month]) -> None:
+def _clear_months(spark: SparkSession, table: str, months: Iterable[Month], schema: T.StructType) -> None:
     """Empty the given month partitions of ``table`` with Spark's static
     partition overwrite, writing no rows into them."""
     name = f"shoplake_reload_{uuid.uuid4().hex}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in storage.CLEAN_SCHEMA.fields)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (event_year, event_month) "
         f"LOCATION '{table}'"
     )
-    data_fields = [f for f in storage.CLEAN_SCHEMA.fields if f.name not in MONTH_PARTITION]
+    data_fields = [f for f in schema.fields if f.name not in MONTH_PARTITION]
     spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(f"{name}_none")
     try:
         for y, m in months:
@@ -59,6 +60,17 @@ def _clear_months(spark: SparkSession, table: str, months: Iterable[Month]) -> N
         spark.catalog.dropTempView(f"{name}_none")
 
 
+def _replace_months(fresh: DataFrame, table: str, months: Iterable[Month], schema: T.StructType) -> None:
+    """Make ``fresh`` the content of the listed months, which end empty where
+    it has no rows.  The rows of each month are counted while it is written."""
+    seen = Observation(f"months_{uuid.uuid4().hex}")
+    counts = [F.count_if(storage.months_predicate([m])).alias(f"m{i}") for i, m in enumerate(months)]
+    storage.replace_partitions(fresh.observe(seen, *counts), table)
+    empty = [m for i, m in enumerate(months) if not seen.get[f"m{i}"]]
+    if empty:
+        _clear_months(fresh.sparkSession, table, empty, schema)
+
+
 def reload_months(spark: SparkSession, raw: DataFrame, table: str, months: Iterable[Month]) -> None:
     """Rebuild the listed (year, month) partitions of the clean table from all
     raw rows whose UTC event time falls in them; a listed month without rows
@@ -67,11 +79,7 @@ def reload_months(spark: SparkSession, raw: DataFrame, table: str, months: Itera
     if not months:
         return
     fresh = cleaning.clean_events(raw.filter(_in_months(months)))
-    storage.replace_partitions(fresh, table)
-    present = {tuple(r) for r in fresh.select(*MONTH_PARTITION).distinct().collect()}
-    empty = [m for m in months if m not in present]
-    if empty:
-        _clear_months(spark, table, empty)
+    _replace_months(fresh, table, months, storage.CLEAN_SCHEMA)
 
 
 def merge_into_clean(spark: SparkSession, incoming_raw: DataFrame, table: str, staging: str) -> None:
@@ -135,12 +143,13 @@ def read_monthly_summary(spark: SparkSession, path: str) -> DataFrame:
 def refresh_monthly_summary(spark: SparkSession, clean_table: str, summary: str, months: Iterable[Month]) -> None:
     """Recompute the stored monthly summary rows of the listed months from all
     clean rows of those months (never by adding finer figures, since
-    distinct counts do not add up); other months keep their rows."""
+    distinct counts do not add up).  A listed month without clean rows loses
+    its summary row; other months keep theirs."""
     months = sorted(set(months))
     if not months:
         return
     clean = storage.partitioned_scan(spark, clean_table).filter(storage.months_predicate(months))
-    storage.replace_partitions(summaries.monthly_summary(clean), summary)
+    _replace_months(summaries.monthly_summary(clean), summary, months, MONTHLY_SUMMARY_SCHEMA)
 
 
 # DuckDB reference for tests: the clean table of ``shop_events`` upserted

@@ -8,9 +8,9 @@ shuffle of full-width rows, runs a single time.  Row counts come from
 second pass.
 
 A build stops at the first layer that fails; no later layer is written.
-Every table folder gets Spark's ``_SUCCESS`` marker when its write commits,
-so a rerun with ``resume=True`` keeps the committed prefix of the build and
-rebuilds from the first table that is missing.
+Each build keeps a log of the tables it has finished, so a rerun with
+``resume=True`` keeps those and rebuilds from the first one that is missing,
+also when tables of an older build lie in the same folder.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from shoplake.operators import cleaning, reports, summaries
 from shoplake.sources import storage
-from shoplake.sources.workspace import table_complete
 
 BUILD_SCHEMA = T.StructType(
     [
@@ -80,11 +79,6 @@ def write_counted(df: DataFrame, write: Callable[[DataFrame], None], name: str)
     return int(obs.get["rows"])
 
 
-def stored_rows(spark: SparkSession, path: str) -> int:
-    """Row count of a committed Parquet table, answered from file footers."""
-    return spark.read.parquet(path).count()
-
-
 @dataclass
 class _Step:
     layer: str
@@ -94,19 +88,25 @@ class _Step:
 
 
 def _run_steps(spark: SparkSession, root: str, steps: list[_Step], resume: bool) -> list[tuple[str, str, int]]:
+    log = f"{root.rstrip('/')}/build_log"
+    finished: dict[tuple[str, str], int] = {}
+    if resume:
+        rows = storage.read_parquet_or_empty(spark, log, BUILD_SCHEMA).collect()
+        finished = {(r.layer, r.table_name): r.row_count for r in rows}
+    else:
+        storage.parquet_sink(spark.createDataFrame([], BUILD_SCHEMA), log)
     built: list[tuple[str, str, int]] = []
-    rebuilding = not resume
     for step in steps:
-        path = table_location(root, step.layer, step.table)
-        if not rebuilding and table_complete(spark, path):
-            built.append((step.layer, step.table, stored_rows(spark, path)))
-            continue
-        rebuilding = True
-        try:
+        rows = finished.get((step.layer, step.table))
+        if rows is None:
+            path = table_location(root, step.layer, step.table)
             sink = storage.partitioned_sink if step.partitioned else storage.parquet_sink
-            rows = write_counted(step.make(), lambda d: sink(d, path), step.table)
-        except Exception as exc:
-            raise LayerBuildError(step.layer, step.table, built, exc) from exc
+            try:
+                rows = write_counted(step.make(), lambda d: sink(d, path), step.table)
+                done = spark.createDataFrame([(step.layer, step.table, rows)], BUILD_SCHEMA)
+                done.coalesce(1).write.mode("append").parquet(log)
+            except Exception as exc:
+                raise LayerBuildError(step.layer, step.table, built, exc) from exc
         built.append((step.layer, step.table, rows))
     return built
 
@@ -116,8 +116,7 @@ def build_layers(spark: SparkSession, raw: DataFrame, root: str, resume: bool =
 
     Returns one row per table: layer, table name and rows written.  Raises
     :class:`LayerBuildError` at the first failing layer.  With ``resume``,
-    tables already committed by an earlier run are kept until the first
-    missing one; from there on everything is rebuilt.
+    the tables that the last build finished are kept and the others rebuilt.
     """
     clean_path = table_location(root, *CLEAN_TABLE)
 
@@ -159,7 +158,7 @@ def build_summaries(spark: SparkSession, clean_path: str, root: str) -> DataFram
 
 @dataclass
 class ReportBuild:
-    """What the report job produces: written tables and two published figures."""
+    """What the report job stores: two tables, and two rows of figures."""
 
     tables: DataFrame
     funnel: DataFrame
@@ -168,19 +167,23 @@ class ReportBuild:
 
 def build_reports(spark: SparkSession, clean_path: str, root: str) -> ReportBuild:
     """Write brand sales and hourly activity from the stored clean table, and
-    compute the one-row funnel and value-tier figures."""
+    publish the one-row funnel and value-tier figures as tables beside them."""
     clean = storage.partitioned_scan(spark, clean_path)
     rows = []
     for layer, table in REPORT_TABLES:
         path = table_location(root, layer, table)
         df = REPORT_BUILDERS[table](clean)
         rows.append((table, write_counted(df, lambda d: storage.parquet_sink(d, path), table)))
-    funnel = reports.funnel_conversion(clean)
-    tiers = reports.value_tiers(clean)
+
+    def published(figures: DataFrame, table: str) -> DataFrame:
+        path = table_location(root, "ads", table)
+        storage.parquet_sink(figures, path)
+        return storage.parquet_scan(spark, path)
+
     return ReportBuild(
         tables=spark.createDataFrame(rows, WRITTEN_SCHEMA),
-        funnel=spark.createDataFrame(funnel.collect(), funnel.schema),
-        tiers=spark.createDataFrame(tiers.collect(), tiers.schema),
+        funnel=published(reports.funnel_conversion(clean), "funnel_conversion"),
+        tiers=published(reports.value_tiers(clean), "value_tiers"),
     )
 
 

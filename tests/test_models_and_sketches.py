@@ -210,3 +210,18 @@ def test_approx_quantiles_within_rank_error(spark, sf_mid):
             last = n - values[::-1].index(v)
             # the value's ranks (all positions its ties span) reach within 1% of n of the target
             assert first - 0.01 * n <= target <= last + 0.01 * n
+
+
+def test_events_after_a_purchase_change_no_feature(spark):
+    # Made-up sessions: a buys after one view, b only looks, c opens with a purchase.
+    schema = "user_session string, event_time timestamp, event_type string, product_id long, price double"
+    at = lambda minute: datetime.datetime(2023, 11, 1, 10, minute, tzinfo=datetime.timezone.utc)
+    rows = [("a", at(0), "view", 1, 5.0), ("a", at(1), "purchase", 1, 5.0), ("b", at(0), "view", 2, 7.0),
+            ("c", at(0), "purchase", 3, 9.0), ("d", None, "view", 3, 9.0)]
+    later = [("a", at(2), "cart", 4, 1.0), ("c", at(3), "view", 4, 1.0), ("a", at(1), "view", 9, 2.0)]
+    features = lambda r: sorted(
+        models.session_features(spark.createDataFrame(r, schema)).select("user_session", "label", *models.FEATURES).collect()
+    )
+    found = features(rows)
+    assert [(r.user_session, r.label, r.early_events) for r in found] == [("a", 1, 1), ("b", 0, 1), ("c", 1, 0), ("d", 0, 0)]
+    assert features(rows + later) == found

@@ -68,6 +68,54 @@ def test_failure_stops_and_resume_rebuilds(spark, sf_small, monkeypatch):
     assert resumed == fresh and len(fresh) == 7
 
 
+def test_resume_ignores_tables_of_an_older_build(spark, sf_small, monkeypatch):
+    raw = tables.shop_events(spark, sf_small)
+    root = new_work_dir(spark, "test-older-build")
+    layers.build_layers(spark, raw.filter("user_id % 2 = 0"), root)
+    original = layers.SUMMARY_BUILDERS["product_daily_sales"]
+
+    def broken(clean):
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setitem(layers.SUMMARY_BUILDERS, "product_daily_sales", broken)
+    with pytest.raises(layers.LayerBuildError):
+        layers.build_layers(spark, raw, root)
+    monkeypatch.setitem(layers.SUMMARY_BUILDERS, "product_daily_sales", original)
+    assert_matches_sql(layers.build_layers(spark, raw, root, resume=True), layers.BUILD_LAYERS_SQL, sf_small)
+    for table in ("product_daily_sales", "monthly_summary"):
+        stored = storage.parquet_scan(spark, layers.table_location(root, "dws", table))
+        fresh = layers.SUMMARY_BUILDERS[table](cleaning.clean_events(raw))
+        assert rows_of_spark(stored) == rows_of_spark(fresh)
+
+
+def test_reloaded_month_without_rows_ends_empty(spark, sf_small):
+    from shoplake.plans import incremental
+
+    raw = tables.shop_events(spark, sf_small)
+    root = new_work_dir(spark, "test-empty-month")
+    clean, summary = f"{root}/clean", f"{root}/summary"
+    layers.write_clean(spark, raw, clean)
+    incremental.write_monthly_summary(storage.partitioned_scan(spark, clean), summary)
+    before = {(r.event_year, r.event_month) for r in incremental.read_monthly_summary(spark, summary).collect()}
+    left = raw.filter("event_time < timestamp'2023-11-01 00:00:00 UTC' or event_time >= timestamp'2023-12-01 00:00:00 UTC'")
+    incremental.reload_months(spark, left, clean, [(2023, 11)])
+    incremental.refresh_monthly_summary(spark, clean, summary, [(2023, 11)])
+    after = {(r.event_year, r.event_month) for r in incremental.read_monthly_summary(spark, summary).collect()}
+    assert before - after == {(2023, 11)} and after < before
+    assert storage.read_clean_month(spark, clean, 2023, 11).isEmpty()
+
+
+def test_month_reload_pushes_a_time_range_to_the_scan(spark, sf_small):
+    from shoplake.plans import incremental
+
+    rows = tables.shop_events(spark, sf_small).filter(incremental._in_months([(2023, 12)]))
+    plan = rows._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    pushed = next(line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(event_time," in pushed and "LessThan(event_time," in pushed
+
+
 def test_month_read_prunes_partitions(spark, sf_small):
     df = catalog.read_clean_month(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
