@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import (
+    attributes,
     baskets,
     brands,
     categories,
@@ -29,7 +30,7 @@ from shoplake.operators import (
     summaries,
     trends,
 )
-from shoplake.plans import checks, incremental, layers
+from shoplake.plans import incremental, landing, layers
 from shoplake.streaming import arrivals, clean_table, dedup, ingest, late_rows, windows
 from shoplake.streaming.source import arrival_stream
 from shoplake.sources import feed, storage, tables
@@ -117,11 +118,21 @@ def late_file_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed.land_raw_events(tables.feed_lines(spark, source_dir))
+    """Store the feed as a raw and a quarantine table; returns the raw table."""
+    return landing.land_feed(spark, tables.feed_lines(spark, source_dir), new_work_dir(spark, "feed")).raw
 
 
 def quarantine_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed.quarantine_feed_lines(tables.feed_lines(spark, source_dir))
+    """Store the feed as a raw and a quarantine table; returns the quarantine table."""
+    return landing.land_feed(spark, tables.feed_lines(spark, source_dir), new_work_dir(spark, "feed")).quarantine
+
+
+def recover_rejected_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the feed, then land the files rejected only for the order of their
+    columns; returns the recovered rows."""
+    lines, root = tables.feed_lines(spark, source_dir), new_work_dir(spark, "feed")
+    landing.land_feed(spark, lines, root)
+    return landing.recover_reordered_files(spark, lines, root)
 
 
 def feed_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,10 +172,12 @@ def read_clean_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layer_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Checks over the stored clean table; raises when any check fails."""
+    """Checks over the stored tables; raises when any check fails."""
     clean_path = stored_clean_table(spark, source_dir, "consistency")
-    result = checks.layer_consistency(storage.partitioned_scan(spark, clean_path))
-    return checks.require_consistent(spark.createDataFrame(result.collect(), result.schema))
+    root = clean_path.rsplit("/dwd/", 1)[0]
+    layers.build_summaries(spark, clean_path, root)
+    layers.build_reports(spark, clean_path, root)
+    return layers.check_layers(spark, root)
 
 
 def monthly_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,6 +356,17 @@ def stream_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return storage.partitioned_scan(spark, table, missing_ok=True)
 
 
+def stream_product_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per product and day, kept up to date from the arrival stream."""
+    root = new_work_dir(spark, "arrivals-product-days")
+    summary = f"{root}/product_days"
+    clean_table.maintain_clean_table(
+        _arrivals(spark, source_dir), f"{root}/clean", f"{root}/checkpoint", f"{root}/staging", summary
+    )
+    schema = summaries.product_daily(storage.partitioned_scan(spark, f"{root}/clean", missing_ok=True)).schema
+    return storage.read_parquet_or_empty(spark, summary, schema).select(*schema.names)
+
+
 def stream_brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Brand sales over the stream-maintained clean table."""
     return reports.brand_sales(stream_clean_events(spark, source_dir))
@@ -431,3 +455,15 @@ def session_exit_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def brand_switching(spark: SparkSession, source_dir: str) -> DataFrame:
     return brands.brand_switching(clean_shop_events(spark, source_dir))
+
+
+def fill_missing_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attributes.fill_missing_attributes(clean_shop_events(spark, source_dir))
+
+
+def category_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.category_price_index(clean_shop_events(spark, source_dir))
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_change_effect(clean_shop_event_keys(spark, source_dir))

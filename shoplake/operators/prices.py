@@ -1,11 +1,11 @@
-"""Price reports: purchases far from a product's median price, and sales by
-fixed price band."""
+"""Price reports: purchases far from a product's median price, sales by fixed
+price band, weekly price index per category, and demand around price changes."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import measures as M
@@ -15,6 +15,7 @@ from shoplake.operators.cleaning import CLEAN_EVENTS_CTE
 from shoplake.schema import PURCHASE
 
 MIN_PURCHASES = 5
+EFFECT_DAYS = 7
 MAX_DEVIATION = Decimal("0.5")
 # Price bands: label and lower bound, ascending; each band ends where the
 # next begins, the last is open.
@@ -63,7 +64,81 @@ def price_band_sales(clean: DataFrame) -> DataFrame:
     )
 
 
+def category_price_index(clean: DataFrame) -> DataFrame:
+    """Median purchase price per category code and week (Monday to Sunday), and
+    as a percentage of the median in the code's first week with purchases."""
+    buys = clean.filter(
+        (F.col("event_type") == F.lit(PURCHASE)) & F.col("category_code").isNotNull() & F.col("event_date").isNotNull()
+    ).withColumn("week_start", F.trunc("event_date", "week"))
+    weekly = nearest_rank(buys, ["category_code", "week_start"], "price", {"median_price": 0.5}, "purchases")
+    base = F.first("median_price").over(Window.partitionBy("category_code").orderBy("week_start"))
+    return weekly.withColumn("price_index", F.col("median_price") / base * F.lit(100.0))
+
+
+def price_change_effect(clean: DataFrame, days: int = EFFECT_DAYS) -> DataFrame:
+    """Views and purchases in the ``days`` days before and from each price change.
+
+    A product's price of a day is the median over all its events of that day; a
+    change is a day whose price differs from that of the product's last day with
+    events.  Rows are first reduced to one per product and day."""
+    key = ["product_id", "event_date"]
+    timed = clean.filter(F.col("event_date").isNotNull())
+    price = nearest_rank(timed, key, "price", {"new_price": 0.5}, "_rows")
+    demand = timed.groupBy(*key).agg(M.views().alias("_views"), M.purchases().alias("_purchases"))
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("event_date"))
+    before, after = by_day.rangeBetween(-days, -1), by_day.rangeBetween(0, days - 1)
+
+    def total(column: str, window) -> F.Column:
+        return F.coalesce(F.sum(column).over(window), F.lit(0)).cast("long")
+
+    return (
+        price.join(demand, key)
+        .select(
+            "product_id",
+            F.col("event_date").alias("change_date"),
+            F.lag("new_price").over(by_day).alias("old_price"),
+            "new_price",
+            total("_views", before).alias("views_before"),
+            total("_purchases", before).alias("purchases_before"),
+            total("_views", after).alias("views_after"),
+            total("_purchases", after).alias("purchases_after"),
+        )
+        .filter(F.col("old_price") != F.col("new_price"))
+    )
+
+
 # DuckDB references for tests, over a ``shop_events`` view.
+CATEGORY_PRICE_INDEX_SQL = CLEAN_EVENTS_CTE + """
+, weekly AS (
+    SELECT category_code, CAST(date_trunc('week', event_date) AS DATE) AS week_start,
+           count(*) AS purchases, quantile_disc(price, 0.5) AS median_price
+    FROM clean_events
+    WHERE event_type = 'purchase' AND category_code IS NOT NULL AND event_date IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT *, median_price / first_value(median_price) OVER (PARTITION BY category_code ORDER BY week_start) * 100
+          AS price_index
+FROM weekly
+"""
+
+PRICE_CHANGE_EFFECT_SQL = CLEAN_EVENTS_CTE + """
+, daily AS (
+    SELECT product_id, event_date, quantile_disc(price, 0.5) AS price
+    FROM clean_events WHERE event_date IS NOT NULL GROUP BY ALL
+), changes AS (
+    SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY event_date) AS old_price FROM daily
+    QUALIFY old_price <> price
+)
+SELECT c.product_id, c.event_date AS change_date, any_value(c.old_price) AS old_price, any_value(c.price) AS new_price,
+       count(*) FILTER (WHERE e.event_date < c.event_date AND e.event_type = 'view') AS views_before,
+       count(*) FILTER (WHERE e.event_date < c.event_date AND e.event_type = 'purchase') AS purchases_before,
+       count(*) FILTER (WHERE e.event_date >= c.event_date AND e.event_type = 'view') AS views_after,
+       count(*) FILTER (WHERE e.event_date >= c.event_date AND e.event_type = 'purchase') AS purchases_after
+FROM changes c JOIN clean_events e
+  ON e.product_id = c.product_id AND e.event_date BETWEEN c.event_date - 7 AND c.event_date + 6
+GROUP BY c.product_id, c.event_date
+"""
+
 PRICE_OUTLIERS_SQL = CLEAN_EVENTS_CTE + """
 , buys AS (SELECT * FROM clean_events WHERE event_type = 'purchase'),
 medians AS (

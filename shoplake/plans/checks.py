@@ -2,18 +2,20 @@
 
 Totals that several tables carry must agree: every clean row appears once
 in the user-day, month and hour aggregates, and every purchase row once in
-each purchase measure.  The checks read the stored clean table; each actual
-figure is one aggregate over the table that carries it.
+each purchase measure.  The checks read the stored tables, so they also find a
+table that was damaged or not refreshed; each actual figure is one aggregate
+over the table that carries it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators import reports, summaries
+from shoplake.operators import reports
 from shoplake.operators.cleaning import CLEAN_EVENTS_CTE
 from shoplake.schema import PURCHASE
 
@@ -26,16 +28,19 @@ def _total(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.coalesce(F.sum(column), F.lit(0)).cast("long").alias("actual"))
 
 
-def layer_consistency(clean: DataFrame) -> DataFrame:
-    """One row per check: name, expected, actual and whether they agree."""
+def layer_consistency(clean: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check: name, expected, actual and whether they agree.
+
+    ``stored`` has the summary and report tables by name; the figures per user,
+    which no table stores, come from ``clean``."""
     expected = clean.agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("event_type") == F.lit(PURCHASE)).alias("purchases"),
     )
-    user_daily = summaries.user_daily(clean)
-    product_daily = summaries.product_daily(clean)
-    monthly = summaries.monthly_summary(clean)
-    hourly = reports.hourly_activity(clean)
+    user_daily = stored["user_daily_behavior"]
+    product_daily = stored["product_daily_sales"]
+    monthly = stored["monthly_summary"]
+    hourly = stored["hourly_active"]
     funnel = reports.user_funnel(clean)
     value = reports.user_value(clean)
     tiers = reports.value_tiers(clean)

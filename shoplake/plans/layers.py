@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.operators import cleaning, reports, summaries
+from shoplake.plans import checks
 from shoplake.sources import storage
 
 BUILD_SCHEMA = T.StructType(
@@ -115,7 +116,9 @@ def build_layers(spark: SparkSession, raw: DataFrame, root: str, resume: bool =
     """Build the seven warehouse tables under ``root`` in layer order.
 
     Returns one row per table: layer, table name and rows written.  Raises
-    :class:`LayerBuildError` at the first failing layer.  With ``resume``,
+    :class:`LayerBuildError` at the first failing layer, and
+    :class:`~shoplake.plans.checks.ConsistencyError` when the totals of the
+    stored tables disagree.  With ``resume``,
     the tables that the last build finished are kept and the others rebuilt.
     """
     clean_path = table_location(root, *CLEAN_TABLE)
@@ -133,9 +136,18 @@ def build_layers(spark: SparkSession, raw: DataFrame, root: str, resume: bool =
     steps += [_Step(layer, t, False, (lambda b=REPORT_BUILDERS[t]: b(stored_clean())))
               for layer, t in REPORT_TABLES]
     built = _run_steps(spark, root, steps, resume)
+    check_layers(spark, root)
     return spark.createDataFrame(built, BUILD_SCHEMA)
 
 
+def check_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the totals of the tables stored under ``root``; raises when any differ."""
+    clean = storage.partitioned_scan(spark, table_location(root, *CLEAN_TABLE))
+    stored = {t: storage.parquet_scan(spark, table_location(root, layer, t)) for layer, t in SUMMARY_TABLES + REPORT_TABLES}
+    result = checks.layer_consistency(clean, stored)
+    return checks.require_consistent(spark.createDataFrame(result.collect(), result.schema))
+
+
 def write_clean(spark: SparkSession, raw: DataFrame, path: str) -> int:
     """Clean ``raw`` and store it partitioned by year and month; returns rows kept."""
     return write_counted(cleaning.clean_events(raw), lambda d: storage.partitioned_sink(d, path), "clean")

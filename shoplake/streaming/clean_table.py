@@ -12,9 +12,10 @@ Only the touched months are read and rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as S
-from shoplake.operators import cleaning
+from shoplake.operators import cleaning, summaries
 from shoplake.schema import EVENT_COLUMNS, MONTH_PARTITION
 from shoplake.sources import storage
 from shoplake.sources.workspace import path_exists, table_complete
@@ -50,12 +51,23 @@ def merge_into_clean(
         incoming.unpersist()
 
 
-def maintain_clean_table(stream: DataFrame, table: str, checkpoint: str, staging_root: str) -> None:
-    """Run the stream until caught up, merging every micro-batch into ``table``."""
+def maintain_clean_table(
+    stream: DataFrame, table: str, checkpoint: str, staging_root: str, product_days: str | None = None
+) -> None:
+    """Run the stream until caught up, merging every micro-batch into ``table``.
+
+    ``product_days`` names a table of sales per product and day to keep up to
+    date with it.  An event never changes its month, so the months that a batch
+    merged are recomputed from its staged rows, and again if it is replayed."""
     spark = stream.sparkSession
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_clean(spark, batch.select(*EVENT_COLUMNS), table, f"{staging_root}/batch={batch_id}")
+        staging = f"{staging_root}/batch={batch_id}"
+        merge_into_clean(spark, batch.select(*EVENT_COLUMNS), table, staging)
+        if product_days and table_complete(spark, staging):
+            daily = summaries.product_daily(storage.partitioned_scan(spark, staging))
+            months = {"event_year": F.year("event_date"), "event_month": F.month("event_date")}
+            storage.replace_partitions(daily.withColumns(months), product_days)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
@@ -68,6 +80,16 @@ ARRIVALS_CLEAN_CTE = cleaning.clean_events_cte("event_arrivals")
 
 STREAM_CLEAN_EVENTS_SQL = ARRIVALS_CLEAN_CTE + "SELECT * FROM clean_events"
 
+STREAM_PRODUCT_DAILY_SQL = ARRIVALS_CLEAN_CTE + f"""
+SELECT product_id, event_date, brand, category_code,
+       count(*) FILTER (WHERE event_type = 'view') AS view_count,
+       count(*) FILTER (WHERE event_type = 'cart') AS cart_count,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
+       {S.money_total_or_zero("CASE WHEN event_type = 'purchase' THEN price END")} AS revenue,
+       {S.money_mean("price")} AS avg_price
+FROM clean_events GROUP BY product_id, event_date, brand, category_code
+"""
+
 STREAM_BRAND_REVENUE_SQL = ARRIVALS_CLEAN_CTE + f"""
 SELECT brand, count(*) AS purchase_count, {S.money_total("price")} AS total_revenue,
        {S.money_mean("price")} AS avg_price, count(DISTINCT user_id) AS buyer_count

@@ -6,6 +6,7 @@ import datetime
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -58,11 +59,10 @@ def rows_of_duckdb(sql: str, source_dir: str, digits: int = 6) -> list:
 
 
 def assert_matches_sql(df, sql: str, source_dir: str, digits: int = 6) -> None:
-    got = rows_of_spark(df, digits)
-    want = rows_of_duckdb(sql, source_dir, digits)
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
-    assert len(got) == len(want) and not missing and not extra, (
-        f"rows: got {len(got)}, want {len(want)}; "
+    got = Counter(rows_of_spark(df, digits))
+    want = Counter(rows_of_duckdb(sql, source_dir, digits))
+    missing, extra = list((want - got).elements()), list((got - want).elements())
+    assert not missing and not extra, (
+        f"rows: got {got.total()}, want {want.total()}; "
         f"missing {missing[:3]}; unexpected {extra[:3]}"
     )

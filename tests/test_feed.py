@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from shoplake import catalog
+from shoplake.plans import landing
 from shoplake.sources import feed
+from shoplake.sources.workspace import new_work_dir
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -75,3 +77,31 @@ def test_edge_cases(spark):
     assert landed[10].event_time is None and landed[10].event_type == "VIEW "
     assert (landed[10].product_id, landed[10].category_id, landed[10].price) == (-3, 4, -2.0)
     assert landed[2].event_time.timestamp() == 1706979851
+
+
+def test_recovers_files_with_reordered_columns(spark):
+    # Invented deliveries: one in order, one reordered, one with a column twice.
+    fields = ["2024-02-03 17:04:11 UTC", "view", "1", "2", "a.b", '"nord, co"', "1.50", "7", "s"]
+    values = dict(zip(HEADER.split(","), fields, strict=True))
+    order = HEADER.split(",")[::-1]
+    good, moved = (",".join(values[c] for c in names) for names in (HEADER.split(","), order))
+    lines = _lines(spark, {
+        "ok.csv": [HEADER, good, "short"],
+        "moved.csv": [",".join(order) + "\r", moved + "\r", moved.replace("1.50", "x"), "", moved],
+        "twice.csv": [HEADER.replace("brand", "price"), good],
+    })
+    root = new_work_dir(spark, "test-landing")
+    first = landing.land_feed(spark, lines, root)
+    assert (first.raw_rows, first.quarantine_rows) == (1, 6)
+    for _ in range(2):
+        recovered = landing.recover_reordered_files(spark, lines, root)
+    assert sorted(r.line_no for r in recovered.collect()) == [2, 5]
+    tables_now = [spark.read.parquet(f"{root}/{t}").drop("delivery").collect() for t in ("raw", "quarantine")]
+    assert sorted((r.file_name, r.line_no) for r in tables_now[0]) == [("moved.csv", 2), ("moved.csv", 5), ("ok.csv", 2)]
+    assert len({r[2:] for r in tables_now[0]}) == 1 and tables_now[0][0].brand == "nord, co"
+    assert sorted((r.file_name, r.line_no, r.line, r.reason) for r in tables_now[1]) == [
+        ("moved.csv", 3, moved.replace("1.50", "x"), "bad_price"), ("moved.csv", 4, "", "blank"),
+        ("ok.csv", 3, "short", "field_count"), ("twice.csv", 2, good, "header_mismatch"),
+    ]
+    # A new landing replaces both tables, recovered rows included.
+    assert landing.land_feed(spark, lines, root).raw.count() == 1

@@ -143,3 +143,13 @@ def test_merge_feed_matches_reference_and_is_idempotent(spark, sf_small):
     once = rows_of_spark(storage.partitioned_scan(spark, clean_path))
     incremental.merge_into_clean(spark, landed, clean_path, new_work_dir(spark, "test-merge-b"))
     assert rows_of_spark(storage.partitioned_scan(spark, clean_path)) == once
+
+
+def test_a_damaged_summary_fails_the_checks(spark, sf_small):
+    root = new_work_dir(spark, "test-damaged")
+    layers.build_layers(spark, tables.shop_events(spark, sf_small), root)
+    path = layers.table_location(root, "dws", "monthly_summary")
+    months = spark.read.parquet(path).orderBy("event_year", "event_month").collect()
+    storage.parquet_sink(spark.createDataFrame(months[1:], spark.read.parquet(path).schema), path)
+    with pytest.raises(checks.ConsistencyError, match="monthly_events"):
+        layers.check_layers(spark, root)

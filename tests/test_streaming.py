@@ -57,7 +57,11 @@ def test_clean_table_over_restarts(spark, sf_small, pieces):
     landing, table = f"{root}/landing", f"{root}/clean"
     for step in (folders[:1], folders[1:3], folders[3:]):
         _deliver(spark, landing, step)
-        clean_table.maintain_clean_table(_stream(spark, landing), table, f"{root}/checkpoint", f"{root}/staging")
+        clean_table.maintain_clean_table(
+            _stream(spark, landing), table, f"{root}/checkpoint", f"{root}/staging", f"{root}/product_days"
+        )
+    daily = spark.read.parquet(f"{root}/product_days").drop("event_year", "event_month")
+    assert_matches_sql(daily, clean_table.STREAM_PRODUCT_DAILY_SQL, sf_small)
     stored = storage.partitioned_scan(spark, table)
     assert_matches_sql(stored, clean_table.STREAM_CLEAN_EVENTS_SQL, sf_small)
     assert_matches_sql(reports.brand_sales(stored), clean_table.STREAM_BRAND_REVENUE_SQL, sf_small)
