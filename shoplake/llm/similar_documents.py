@@ -91,9 +91,10 @@ def leading(size: int, percent: int) -> int:
 
 
 def compare_group(
-    ids: np.ndarray, sets: Sequence[np.ndarray], member: np.ndarray, percent: int
+    ids: np.ndarray, sets: Sequence[np.ndarray], member: np.ndarray, percent: int, among_members: bool = True
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare the documents that visit a group with its members.
+    """Compare the documents that visit a group with its members and, with
+    ``among_members``, the members with each other.
 
     Returns for each document with a link the smallest id it is connected to
     here.  The bound: a visitor that has less than ``percent`` of its shingles
@@ -111,7 +112,8 @@ def compare_group(
             parent[i] = i = parent[parent[i]]
         return i
 
-    for i, own in enumerate(sets):
+    for i in range(len(ids)) if among_members else np.flatnonzero(~member).tolist():
+        own = sets[i]
         low, high = np.searchsorted(tokens, own, "left"), np.searchsorted(tokens, own, "right")
         held = high > low
         if 100 * held.sum() < percent * len(own):
@@ -144,7 +146,8 @@ def similar_documents(
     least ``percent`` hundredths; component_id is the smallest id reachable by
     links.  NULL and empty texts have no shingles and link with nothing.  Ids
     are whole numbers; rows that repeat an id are one document with the links
-    of all of them.  Groups are cut into pieces of about ``piece`` documents.
+    of all of them.  Groups are cut into pieces of about ``piece`` documents,
+    and so are the visitors of each piece.
     ``filter_bits``, a power of two, bounds the memory that orders shingles; if
     it is small for a corpus, more documents are compared."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -268,21 +271,35 @@ def similar_documents(
 
     def compare(table: pa.Table) -> pa.Table:
         found = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("set")]
-        a, b = compare_group(table.column("id").to_numpy(), found, table.column("member").to_numpy(), percent)
+        a, b = compare_group(
+            table.column("id").to_numpy(), found, table.column("member").to_numpy(), percent,
+            among_members=table.column("chunk")[0].as_py() == 0,
+        )
         return pa.table({"a": a, "b": b})
 
     def open_groups(visits: DataFrame) -> DataFrame:
-        """Links that the visits (id, group, piece) to groups find."""
-        pieces = visits.select("group", "piece").distinct()
-        hosts = members.join(pieces, ["group", "piece"], "left_semi").withColumn("member", F.lit(True))
-        guests = visits.join(members, ["id", "group", "piece"], "left_anti").withColumn("member", F.lit(False))
-        seats = stored(hosts.unionByName(guests), "group-seats")
-        # A piece that nobody else visits has nothing to compare.
-        shared = seats.groupBy("group", "piece").agg(F.count("*").alias("seats")).filter("seats > 1").select("group", "piece")
-        seats = seats.join(shared, ["group", "piece"], "left_semi")
-        return stored(
-            seats.join(sets, "id").groupBy("group", "piece").applyInArrow(compare, "a long, b long"), "similar-documents"
+        """Links that the visits (id, group, piece) to groups find.
+
+        Any number of documents may visit a piece.  They are dealt into chunks
+        of about ``piece``, and each chunk meets all members of the piece; so
+        the members connect what is linked to them in different chunks."""
+        place, seat = ["group", "piece"], ["group", "piece", "chunk"]
+        chunks = stored(
+            visits.groupBy(*place).agg(F.ceil(F.count("*") / piece).cast("int").alias("chunks")), "group-chunks"
+        )
+        hosts = members.join(chunks, place).select(
+            "id", *place, F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), F.lit(True).alias("member")
         )
+        # The hash differs from the one that deals members into pieces.
+        guests = visits.join(members, ["id", *place], "left_anti").join(chunks, place).select(
+            "id", *place, F.pmod(F.xxhash64("id", "piece"), F.col("chunks")).cast("int").alias("chunk"),
+            F.lit(False).alias("member"),
+        )
+        seats = stored(hosts.unionByName(guests), "group-seats")
+        # A document that is alone has nothing to compare.
+        shared = seats.groupBy(*seat).agg(F.count("*").alias("seats")).filter("seats > 1").select(*seat)
+        seats = seats.join(shared, seat, "left_semi")
+        return stored(seats.join(sets, "id").groupBy(*seat).applyInArrow(compare, "a long, b long"), "similar-documents")
 
     def visits(parts: DataFrame, one_piece: bool = False) -> DataFrame:
         """The pieces of groups that each document could have links in; with

@@ -103,6 +103,20 @@ def test_similar_documents_match_all_pairs(docs, words, percent, piece):
     assert len(set(want.values())) <= len(sets) - 20  # copies were there to find
 
 
+def test_a_large_family_of_near_copies_is_compared_in_small_groups(spark, monkeypatch):
+    compare = similar_documents.compare_group
+
+    def bounded(ids, *args, **options):
+        assert len(ids) <= 80, f"{len(ids)} documents in one group"
+        return compare(ids, *args, **options)
+
+    monkeypatch.setattr(similar_documents, "compare_group", bounded)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*base[: i % 190], f"own{i}", *base[i % 190 + 1 :]])) for i in range(400)]
+    found = similar_documents.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), piece=16).collect()
+    assert len(found) == 400 and {r.component_id for r in found} == {0}
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_passages_match_all_positions(docs, keep_first):
     data = {i: (t or "").encode() for i, t in enumerate(texts())}
