@@ -25,7 +25,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+#: An attribute: its whole name and, if it has one, its value.
+ATTRIBUTE = re.compile(r"""(=?[^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?""")
 #: Elements whose content is text but never shown as such.
 RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -103,8 +104,11 @@ def blocks(source: str) -> list[Block]:
                     pass
             continue
         if tag in RAW:
-            end = RAW[tag].search(source, at)
-            at = end.end() if end else len(source)
+            # Of these, only an svg can close itself; a slash that ends an
+            # unquoted value does not.
+            if tag != "svg" or not ATTRIBUTE.sub("", m[3]).endswith("/"):
+                end = RAW[tag].search(source, at)
+                at = end.end() if end else len(source)
             if tag not in INLINE:
                 close()
             continue
@@ -136,7 +140,7 @@ def _attributes(text: str) -> tuple[frozenset[str], bool]:
             hidden = True
         elif name == "style":
             hidden |= bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value))
-        elif name != "aria-hidden":
+        elif name in ("class", "id", "role"):
             hints.update(HINT_OF[w] for w in NAME_PARTS.findall(value) if w in HINT_OF)
     return frozenset(hints), hidden
 

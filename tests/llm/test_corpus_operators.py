@@ -24,7 +24,7 @@ from shoplake.llm import (
 )
 from shoplake.llm.components import connected_components
 from shoplake.llm.labelled_pages import default_tagger, labelled_page
-from shoplake.llm.page_text import extract_text, main_text
+from shoplake.llm.page_text import blocks, extract_text, main_text
 
 SCHEMA = "doc_id long, text string, source string, size string, id string"
 ODD_TEXTS = [None, "", " ", "\n\t", "one", "Élan ß 漢字 🙂", "x" * 5000, "a b c", "a b c", "<|endoftext|> it's  two  spaces"]
@@ -291,6 +291,24 @@ def test_main_text_of_pages_not_trained_on(spark):
     assert found[1].text == found[2].text == "" and found[4].n_chars == len(found[4].text)
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        '<body data-menu-hidden="false">', '<body data-title="The hidden valley">', "<body data-state=hidden>",
+        '<body data-style="display:none">', "<body><svg/>", '<body><svg class="icon" width=1 />',
+    ],
+)
+def test_text_is_hidden_only_by_whole_attributes(start):
+    assert [b.text for b in blocks(f"{start}<p>Shown.</p><svg><text>Drawn</text></svg><p>Too.</p>")] == ["Shown.", "Too."]
+
+
+@pytest.mark.parametrize(
+    "start", ["<div hidden>", "<div class=a HIDDEN=''>", '<div aria-hidden="true">', "<div style='display: none'>", "<svg id=a/>"]
+)
+def test_hidden_text_is_left_out(start):
+    assert [b.text for b in blocks(f"{start}<b>Not shown.</b></svg></div><p>Shown.</p>")] == ["Shown."]
+
+
 def test_empty_tables(spark, tokenizer):
     docs = spark.createDataFrame([], SCHEMA)
     for df in (
