@@ -139,7 +139,7 @@ def write_archives(
     )
     revisits = stored(
         keys.join(repeated, "digest").filter(F.col("id") != F.col("first"))
-        .select("id", F.col("first").cast("string").alias("first")).distinct(),
+        .select("id", "digest", F.col("first").cast("string").alias("first")).distinct(),
         "revisits",
     )
 
@@ -153,7 +153,8 @@ def write_archives(
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
 
     (
-        rows.join(revisits, "id", "left")
+        # By body too: rows that repeat an id may differ in it.
+        rows.withColumn("digest", F.sha1("body")).join(revisits, ["id", "digest"], "left")
         .select(F.col("id").cast("string").alias("id"), "url", "body", "first")
         .mapInArrow(compress, "record binary")
         .select(F.col("record").cast("string"))

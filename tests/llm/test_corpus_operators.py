@@ -273,6 +273,15 @@ def test_archives_read_back(spark, tmp_path):
         assert r.payload == (data if of == i else None)
 
 
+def test_pages_that_share_an_id_keep_their_own_bodies(spark, tmp_path):
+    pages = [(1, "u", "<p>same</p>"), (2, "u", "<p>same</p>"), (2, "u", "<p>other</p>")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
+    found = warc.read_archives(spark, str(tmp_path / "a")).collect()
+    assert sorted((r.page_id, r.refers_to or "", r.payload or b"") for r in found) == [
+        ("1", "", b"<p>same</p>"), ("2", "", b"<p>other</p>"), ("2", "1", b""),
+    ]
+
+
 def test_main_text_of_pages_not_trained_on(spark):
     tagger, rng = default_tagger(), random.Random(77)
     right = total = 0
