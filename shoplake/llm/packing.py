@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,14 @@ from pyspark.sql.types import (
 )
 
 from shoplake.llm.tables import stored
-from shoplake.llm.vocabulary import PRETOKEN, byte_tokens
+from shoplake.llm.vocabulary import PRETOKEN, added_tokens, byte_tokens
 
 
 @lru_cache(maxsize=2)
 def _encoding(path: str) -> tiktoken.Encoding:
     """The file's vocabulary in an encoder that gives the same ids sooner."""
     return tiktoken.Encoding(
-        path, pat_str=PRETOKEN, mergeable_ranks=byte_tokens(path), special_tokens={}
+        path, pat_str=PRETOKEN, mergeable_ranks=byte_tokens(path), special_tokens=added_tokens(path)
     )
 
 
@@ -65,7 +65,9 @@ def token_pieces(
     names = [f.name for f in fields]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(tokenizer_file).encode_ordinary
+        encoding = _encoding(tokenizer_file)
+        added = encoding.special_tokens_set
+        encode = partial(encoding.encode, allowed_special=added) if added else encoding.encode_ordinary
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)

@@ -13,6 +13,7 @@ next to the last token of the shorter prefix.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplake.llm.vocabulary import CHUNK, PRETOKEN, byte_tokens
+from shoplake.llm.vocabulary import CHUNK, PRETOKEN, added_tokens, byte_tokens
 
 
 class WordCounter:
@@ -96,8 +97,8 @@ def count_tokens(
     """Returns id_col, n_words (chunks of text that are split at white space)
     and n_tokens for every row.
 
-    n_tokens equals the length of the tokenizer's encoding without special
-    tokens.  NULL and empty texts have none.  The tokenizer is a byte-level
+    n_tokens equals the length of the tokenizer's encoding, to which it adds no
+    special tokens; one that the text holds literally counts as one.  NULL and empty texts have none.  The tokenizer is a byte-level
     BPE file whose vocabulary uses the common split pattern."""
     schema = StructType(
         [
@@ -112,18 +113,27 @@ def count_tokens(
 
         pretokens = regex.compile(PRETOKEN).findall
         counter = _counter(tokenizer_file)
+        literals = sorted(added_tokens(tokenizer_file), key=len, reverse=True)
+        added = re.compile("|".join(map(re.escape, literals)) or "(?!)")
         for whole in batches:
             for at in range(0, whole.num_rows, 2048):
                 batch = whole.slice(at, 2048)
-                split = [CHUNK.findall(t or "") for t in batch.column(1).to_pylist()]
+                texts = [t or "" for t in batch.column(1).to_pylist()]
+                split = [CHUNK.findall(t) for t in texts]
+                n_words, n_added = [len(s) for s in split], [0] * len(split)
+                for i, t in enumerate(texts):
+                    if added.search(t):
+                        between = added.split(t)
+                        n_added[i] = len(between) - 1
+                        split[i] = [c for part in between for c in CHUNK.findall(part)]
                 parts = {c: [p.encode() for p in pretokens(c)] for c in {c for s in split for c in s}}
                 known = counter.counts({p for ps in parts.values() for p in ps})
                 size = {c: sum(map(known.__getitem__, ps)) for c, ps in parts.items()}
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
-                        pa.array([len(s) for s in split], pa.int64()),
-                        pa.array([sum(map(size.__getitem__, s)) for s in split], pa.int64()),
+                        pa.array(n_words, pa.int64()),
+                        pa.array([sum(map(size.__getitem__, s), n) for s, n in zip(split, n_added, strict=True)], pa.int64()),
                     ],
                     names=schema.names,
                 )

@@ -28,6 +28,15 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=2)
+def added_tokens(path: str) -> dict[str, int]:
+    """Token id by the literal it stands for, such as an end-of-text mark.
+
+    A text is split at these literals before anything else."""
+    with open(path, encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f).get("added_tokens", [])}
+
+
 @lru_cache(maxsize=2)
 def byte_tokens(path: str) -> dict[bytes, int]:
     """Token id by the bytes it stands for, from a tokenizer's JSON file."""

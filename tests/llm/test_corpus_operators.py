@@ -27,7 +27,8 @@ from shoplake.llm.labelled_pages import default_tagger, labelled_page
 from shoplake.llm.page_text import blocks, extract_text, main_text
 
 SCHEMA = "doc_id long, text string, source string, size string, id string"
-ODD_TEXTS = [None, "", " ", "\n\t", "one", "Élan ß 漢字 🙂", "x" * 5000, "a b c", "a b c", "<|endoftext|> it's  two  spaces"]
+ODD_TEXTS = [None, "", " ", "\n\t", "one", "Élan ß 漢字 🙂", "x" * 5000, "a b c", "a b c", "<|endoftext|> it's  two  spaces",
+             "in  <|endoftext|>  between<|endoftext|><|endoftext|>"]
 
 
 def texts(seed: int = 1) -> list[str | None]:
@@ -169,7 +170,6 @@ def test_packing_keeps_every_token_once(docs, tokenizer):
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_file(tokenizer)
-    encoder.encode_special_tokens = True
     want = {i: [*encoder.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts())}
     rows = packing.pack_documents(docs, tokenizer, length=128, keep_ids=True).collect()
     got, sequences = {}, {}
@@ -188,7 +188,6 @@ def test_token_counts_equal_the_encoding(docs, tokenizer):
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_file(tokenizer)
-    encoder.encode_special_tokens = True
     found = by_id(token_counts.count_tokens(docs, tokenizer))
     assert {i: r.n_tokens for i, r in found.items()} == {
         i: len(encoder.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts())
