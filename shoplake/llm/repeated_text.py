@@ -244,12 +244,24 @@ def range_edges(ranges: int) -> np.ndarray:
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with repeated passages removed where they occur again.
 
-    Columns are those of ``docs``.  A document of which nothing is left goes,
-    as does one with a NULL id; empty documents stay."""
-    cut = repeated_passages(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, keep_text=True, **options)
+    Columns are those of ``docs``.  A document of which nothing is left goes;
+    empty documents stay.  Rows that repeat an id or have none are documents of
+    their own."""
+    keyed = docs.withColumn("_row", F.col(id_col).cast("long"))
+    counts = keyed.groupBy("_row").agg(F.count("*").alias("_n"))
+    repeated = stored(counts.filter("_n > 1 and _row is not null").select("_row"), "repeated-ids")
+    # Rows without an id of their own get numbers above all ids.
+    above = max(keyed.agg(F.max("_row")).first()[0] or 0, 0) + 1
+    numbered = stored(
+        keyed.filter("_row is null").unionByName(keyed.join(repeated, "_row", "left_semi"))
+        .withColumn("_row", F.lit(above) + F.monotonically_increasing_id()),
+        "numbered-documents",
+    )
+    rows = keyed.filter("_row is not null").join(repeated, "_row", "left_anti").unionByName(numbered)
+    cut = repeated_passages(rows, "_row", text_col, keep_text=True, **options)
     left = cut.filter("n_removed < n_bytes or n_bytes = 0").select(
-        F.col(id_col).alias("_id"), F.col("text").alias("_text"), F.col("n_removed").alias("_removed")
-    ).dropDuplicates(["_id"])
-    columns = [F.when(F.col("_removed") > 0, F.col("_text")).otherwise(F.col(c)).alias(c) if c == text_col else docs[c]
+        "_row", F.col("text").alias("_text"), F.col("n_removed").alias("_removed")
+    )
+    columns = [F.when(F.col("_removed") > 0, F.col("_text")).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c)
                for c in docs.columns]
-    return docs.join(left, docs[id_col] == left["_id"]).select(*columns)
+    return rows.join(left, "_row").select(*columns)

@@ -145,6 +145,13 @@ def test_repeated_passages_match_all_positions(docs, keep_first):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_rows_without_an_id_of_their_own_keep_their_text(spark):
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcde")
+    rows = [(1, a), (2, a), (2, b), (None, c), (None, d), (3, e), (3, e), (4, "")]
+    found = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, c), (0, d), (1, a), (2, b), (3, e), (4, "")]
+
+
 def test_vectors_link_by_cosine_within_their_label(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.standard_normal(16).tolist(), i % 3) for i in range(60)]
