@@ -15,7 +15,9 @@ from shoplake.llm import (
     mixing,
     packing,
     quality,
+    quality_classifier,
     repeated_text,
+    search,
     token_counts,
     toxicity,
     vector_duplicates,
@@ -108,3 +110,19 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur
     again anywhere."""
     return repeated_text.repeated_passages(read_table(spark, sf_dir, "documents"), keep_first=False)
+
+
+def classified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the
+    labels outside the held-out fifth."""
+    docs = read_table(spark, sf_dir, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality_classifier.train(docs, read_table(spark, sf_dir, "labels").filter(~apart))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,39 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_bytes(
+    batches: Iterator[pa.RecordBatch], at: int, limit: int = 1 << 22
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``limit`` bytes of text in column
+    ``at``, or one row.
+
+    Python objects made of a text take many times its bytes; Spark bounds
+    batches by rows, which says nothing about long texts."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)
+        upto, start = np.cumsum(sizes, dtype=np.int64), 0
+        while start < len(sizes):
+            before = int(upto[start - 1]) if start else 0
+            end = max(start + 1, int(np.searchsorted(upto, before + limit, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int
+) -> DataFrame:
+    """id, text and label of at most ``rows`` labelled documents, chosen by a
+    hash of their id.  A NULL text is empty; an id with several labels gets the
+    highest."""
+    chosen = (
+        labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+        .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
+        .orderBy(F.xxhash64("id"), "id").limit(rows)
+    )
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), "id").select("id", "text", "label")  # at most ``rows`` ids
+
+
 def running_total(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of the long column ``value`` over all rows that
     come earlier in ``order``.
