@@ -30,7 +30,7 @@ from shoplake.operators import (
     summaries,
     trends,
 )
-from shoplake.plans import incremental, landing, layers
+from shoplake.plans import incremental, landing, layers, maintenance
 from shoplake.streaming import arrivals, clean_table, dedup, ingest, late_rows, windows
 from shoplake.streaming.source import arrival_stream
 from shoplake.sources import feed, storage, tables
@@ -467,3 +467,24 @@ def category_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return prices.price_change_effect(clean_shop_event_keys(spark, source_dir))
+
+
+def _built_warehouse(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    root = new_work_dir(spark, purpose)
+    layers.build_layers(spark, tables.shop_events(spark, source_dir), root)
+    return root
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse from ``shop_events``, then load the arrival stream and
+    the delivered files into it; what every table holds afterwards."""
+    root = _built_warehouse(spark, source_dir, "nightly")
+    arrivals, lines = tables.event_arrivals(spark, source_dir), tables.feed_lines(spark, source_dir)
+    return maintenance.refresh_warehouse(spark, root, arrivals, lines, new_work_dir(spark, "nightly-staging"))
+
+
+def purge_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse from ``shop_events``, then remove its crawlers from it."""
+    root = _built_warehouse(spark, source_dir, "purge")
+    clean = storage.partitioned_scan(spark, layers.table_location(root, *layers.CLEAN_TABLE))
+    return maintenance.purge_accounts(spark, root, customers.crawler_users(clean), new_work_dir(spark, "purge-staging"))

@@ -147,6 +147,13 @@ def value_tiers(clean: DataFrame) -> DataFrame:
     return user_value(clean).agg(*tier_counts())
 
 
+# Columns of the two one-row reports, in order.
+FUNNEL_FIGURES = (
+    "total_users", "view_users", "cart_users", "purchase_users", "view_pct", "cart_pct", "purchase_pct",
+    "view_to_cart_pct", "cart_to_purchase_pct",
+)
+TIER_FIGURES = ("high_value", "mid_value", "low_value", "unclassified")
+
 _PURCHASES = "event_type = 'purchase'"
 
 USER_FUNNEL_SQL = CLEAN_EVENTS_CTE + """

@@ -88,11 +88,16 @@ def merge_into_clean(spark: SparkSession, incoming_raw: DataFrame, table: str, s
     wins), other keys keep their stored row.  Only months with incoming
     keys are rewritten; NULL times match NULL times.  ``staging`` is a folder
     for this merge alone: with it, a merge that was stopped can run again."""
+    merge_clean_rows(spark, cleaning.clean_events(incoming_raw.select(*EVENT_COLUMNS)), table, staging)
+
+
+def merge_clean_rows(spark: SparkSession, incoming: DataFrame, table: str, staging: str) -> None:
+    """Like :func:`merge_into_clean`, for rows that are clean already."""
     if table_complete(spark, staging):
         # An earlier attempt of this merge stopped while it replaced months.
         storage.replace_partitions(storage.partitioned_scan(spark, staging), table)
         return
-    incoming = cleaning.clean_events(incoming_raw.select(*EVENT_COLUMNS)).persist()
+    incoming = incoming.persist()
     try:
         months = [tuple(r) for r in incoming.select(*MONTH_PARTITION).distinct().collect()]
         if not months:
@@ -152,16 +157,16 @@ def refresh_monthly_summary(spark: SparkSession, clean_table: str, summary: str,
     _replace_months(summaries.monthly_summary(clean), summary, months, MONTHLY_SUMMARY_SCHEMA)
 
 
-# DuckDB reference for tests: the clean table of ``shop_events`` upserted
-# with the clean rows of the landed feed.
-MERGE_FEED_INTO_CLEAN_SQL = (
-    PARSED_FEED_CTE
-    + """
+# DuckDB references for tests: the landed rows of the feed, and the clean table
+# of ``shop_events`` upserted with those of them that are clean.
+LANDED_FEED_CTE = PARSED_FEED_CTE + """
 , landed AS (
     SELECT v_time AS event_time, fv[2] AS event_type, v_product AS product_id, v_category AS category_id,
            fv[5] AS category_code, fv[6] AS brand, v_price AS price, v_user AS user_id, fv[9] AS user_session
     FROM parsed_feed WHERE reason IS NULL
 )"""
+MERGE_FEED_INTO_CLEAN_SQL = (
+    LANDED_FEED_CTE
     + clean_events_cte("landed", "incoming", head=False)
     + clean_events_cte("shop_events", "existing", head=False)
     + """

@@ -15,8 +15,9 @@ also when tables of an older build lie in the same folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from shoplake.operators import cleaning, reports, summaries
 from shoplake.plans import checks
+from shoplake.schema import EVENT_COLUMNS, MONTH_PARTITION
 from shoplake.sources import storage
 
 BUILD_SCHEMA = T.StructType(
@@ -33,6 +35,7 @@ BUILD_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType(), False),
     ]
 )
+FIGURE_SCHEMA = "layer string, figure string, value double"
 WRITTEN_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -42,6 +45,7 @@ WRITTEN_SCHEMA = T.StructType(
 
 # (layer, table) pairs in build order.
 RAW_TABLE = ("ods", "user_behavior")
+RAW_PARTITION = ("source_file",)
 CLEAN_TABLE = ("dwd", "user_behavior_clean")
 SUMMARY_TABLES = (
     ("dws", "user_daily_behavior"),
@@ -49,6 +53,8 @@ SUMMARY_TABLES = (
     ("dws", "monthly_summary"),
 )
 REPORT_TABLES = (("ads", "brand_sales"), ("ads", "hourly_active"))
+# Tables of one row, published beside the seven tables of a build.
+FIGURE_TABLES = (("ads", "funnel_conversion"), ("ads", "value_tiers"))
 
 SUMMARY_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "user_daily_behavior": summaries.user_daily,
@@ -59,6 +65,10 @@ REPORT_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "brand_sales": reports.brand_sales,
     "hourly_active": reports.hourly_activity,
 }
+FIGURE_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "funnel_conversion": reports.funnel_conversion,
+    "value_tiers": reports.value_tiers,
+}
 
 
 class LayerBuildError(RuntimeError):
@@ -84,10 +94,18 @@ def write_counted(df: DataFrame, write: Callable[[DataFrame], None], name: str)
 class _Step:
     layer: str
     table: str
-    partitioned: bool
+    by: Sequence[str] | None
     make: Callable[[], DataFrame]
 
 
+def _write_table(df: DataFrame, path: str, by: Sequence[str] | None) -> None:
+    if by is None:
+        storage.parquet_sink(df, path)
+    else:
+        # Delivered files lie together in the raw table as they are.
+        storage.partitioned_sink(df, path, by, regroup=by is MONTH_PARTITION)
+
+
 def _run_steps(spark: SparkSession, root: str, steps: list[_Step], resume: bool) -> list[tuple[str, str, int]]:
     log = f"{root.rstrip('/')}/build_log"
     finished: dict[tuple[str, str], int] = {}
@@ -101,9 +119,8 @@ def _run_steps(spark: SparkSession, root: str, steps: list[_Step], resume: bool)
         rows = finished.get((step.layer, step.table))
         if rows is None:
             path = table_location(root, step.layer, step.table)
-            sink = storage.partitioned_sink if step.partitioned else storage.parquet_sink
             try:
-                rows = write_counted(step.make(), lambda d: sink(d, path), step.table)
+                rows = write_counted(step.make(), lambda d: _write_table(d, path, step.by), step.table)
                 done = spark.createDataFrame([(step.layer, step.table, rows)], BUILD_SCHEMA)
                 done.coalesce(1).write.mode("append").parquet(log)
             except Exception as exc:
@@ -113,9 +130,12 @@ def _run_steps(spark: SparkSession, root: str, steps: list[_Step], resume: bool)
 
 
 def build_layers(spark: SparkSession, raw: DataFrame, root: str, resume: bool = False) -> DataFrame:
-    """Build the seven warehouse tables under ``root`` in layer order.
+    """Build the seven warehouse tables under ``root`` in layer order, and beside
+    them the funnel and value-tier figures and a table of all figures that the
+    layers report (see :func:`layer_figures`).
 
-    Returns one row per table: layer, table name and rows written.  Raises
+    Returns one row for each of the seven: layer, table name and rows written.
+    A raw table with a ``source_file`` is stored with a folder per file.  Raises
     :class:`LayerBuildError` at the first failing layer, and
     :class:`~shoplake.plans.checks.ConsistencyError` when the totals of the
     stored tables disagree.  With ``resume``,
@@ -127,17 +147,70 @@ def build_layers(spark: SparkSession, raw: DataFrame, root: str, resume: bool =
         return storage.partitioned_scan(spark, clean_path)
 
     steps = [
-        _Step(*RAW_TABLE, False, lambda: raw),
-        _Step(*CLEAN_TABLE, True, lambda: cleaning.clean_events(
+        _Step(*RAW_TABLE, RAW_PARTITION if set(RAW_PARTITION) < set(raw.columns) else None, lambda: raw),
+        _Step(*CLEAN_TABLE, MONTH_PARTITION, lambda: cleaning.clean_events(
             storage.parquet_scan(spark, table_location(root, *RAW_TABLE)))),
     ]
-    steps += [_Step(layer, t, False, (lambda b=SUMMARY_BUILDERS[t]: b(stored_clean())))
+    steps += [_Step(layer, t, None, (lambda b=SUMMARY_BUILDERS[t]: b(stored_clean())))
               for layer, t in SUMMARY_TABLES]
-    steps += [_Step(layer, t, False, (lambda b=REPORT_BUILDERS[t]: b(stored_clean())))
+    steps += [_Step(layer, t, None, (lambda b=REPORT_BUILDERS[t]: b(stored_clean())))
               for layer, t in REPORT_TABLES]
+    steps += [_Step(layer, t, None, (lambda b=FIGURE_BUILDERS[t]: b(stored_clean())))
+              for layer, t in FIGURE_TABLES]
     built = _run_steps(spark, root, steps, resume)
     check_layers(spark, root)
-    return spark.createDataFrame(built, BUILD_SCHEMA)
+    store_figures(spark, root)
+    return spark.createDataFrame([b for b in built if b[:2] not in FIGURE_TABLES], BUILD_SCHEMA)
+
+
+def named_values(row: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Turn columns into rows: figure (its new name) and value (double)."""
+    cells = [F.struct(F.lit(new).alias("figure"), F.col(c).cast("double").alias("value")) for c, new in names.items()]
+    return row.select(F.inline(F.array(*cells)))
+
+
+def layer_figures(spark: SparkSession, root: str) -> DataFrame:
+    """What the layers stored under ``root`` report: layer, figure and value.
+
+    ods: rows.  dwd: NULLs of every event column of the raw table, clean rows,
+    and the rows that cleaning removed.  dws and ads: rows per table.  ads also:
+    every funnel and value-tier figure.  Raw events are scanned once."""
+    table = lambda layer, name: storage.parquet_scan(spark, table_location(root, layer, name))
+    raw = table(*RAW_TABLE).agg(
+        F.count("*").alias("raw_rows"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in EVENT_COLUMNS]
+    )
+    clean = storage.partitioned_scan(spark, table_location(root, *CLEAN_TABLE)).agg(F.count("*").alias("clean_rows"))
+    both = raw.crossJoin(clean).withColumn("removed_rows", F.col("raw_rows") - F.col("clean_rows"))  # one row each
+    nulls = {f"null_{c}": f"dwd.null_{c}" for c in EVENT_COLUMNS}
+    counts = {"raw_rows": "ods.row_count", "clean_rows": "dwd.row_count", "removed_rows": "dwd.removed_rows"}
+    named = named_values(both, counts | nulls)
+    parts = [named.select(F.split_part("figure", F.lit("."), F.lit(1)).alias("layer"),
+                          F.split_part("figure", F.lit("."), F.lit(2)).alias("figure"), "value")]
+    for layer, name in SUMMARY_TABLES + REPORT_TABLES:
+        rows = table(layer, name).agg(F.count("*").alias("n"))
+        parts.append(named_values(rows, {"n": name}).select(F.lit(layer).alias("layer"), "figure", "value"))
+    for layer, name in FIGURE_TABLES:
+        row = table(layer, name)
+        figures = named_values(row, {c: c for c in row.columns})
+        parts.append(figures.select(F.lit(layer).alias("layer"), "figure", "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def store_figures(spark: SparkSession, root: str) -> None:
+    storage.parquet_sink(layer_figures(spark, root).coalesce(1), f"{root.rstrip('/')}/figures")
+
+
+def read_figures(spark: SparkSession, root: str) -> DataFrame:
+    """The figures stored by the last build or refresh."""
+    return spark.read.schema(FIGURE_SCHEMA).parquet(f"{root.rstrip('/')}/figures")
+
+
+def build_from_csv(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Build the warehouse from a folder of CSV files with the nine event columns.
+
+    A file with another header stops the build.  Returns the stored figures."""
+    build_layers(spark, storage.csv_scan(spark, folder, multi_line=True), root)
+    return read_figures(spark, root)
 
 
 def check_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -194,8 +267,8 @@ def build_reports(spark: SparkSession, clean_path: str, root: str) -> ReportBuil
 
     return ReportBuild(
         tables=spark.createDataFrame(rows, WRITTEN_SCHEMA),
-        funnel=published(reports.funnel_conversion(clean), "funnel_conversion"),
-        tiers=published(reports.value_tiers(clean), "value_tiers"),
+        funnel=published(FIGURE_BUILDERS["funnel_conversion"](clean), "funnel_conversion"),
+        tiers=published(FIGURE_BUILDERS["value_tiers"](clean), "value_tiers"),
     )
 
 
@@ -216,6 +289,25 @@ UNION ALL SELECT 'ads', 'hourly_active',
     (SELECT count(*) FROM (SELECT DISTINCT event_hour FROM clean_events))
 """
 
+_NULLS = "".join(
+    f"UNION ALL SELECT 'dwd', 'null_{c}', count(*) FILTER (WHERE {c} IS NULL) FROM shop_events\n" for c in EVENT_COLUMNS
+)
+# The same for the figures that the layers report.
+LAYER_FIGURES_SQL = f"""
+WITH built AS ({BUILD_LAYERS_SQL}), rows_of AS (
+    SELECT max(row_count) FILTER (WHERE layer = 'ods') AS raw_rows,
+           max(row_count) FILTER (WHERE layer = 'dwd') AS clean_rows FROM built
+)
+SELECT layer, CASE WHEN layer IN ('ods', 'dwd') THEN 'row_count' ELSE table_name END AS figure,
+       CAST(row_count AS DOUBLE) AS value FROM built
+UNION ALL SELECT 'dwd', 'removed_rows', raw_rows - clean_rows FROM rows_of
+{_NULLS}
+UNION ALL SELECT 'ads', unnest(['{"', '".join(reports.FUNNEL_FIGURES)}']), unnest([{", ".join(reports.FUNNEL_FIGURES)}])
+FROM ({reports.FUNNEL_CONVERSION_SQL})
+UNION ALL SELECT 'ads', unnest(['{"', '".join(reports.TIER_FIGURES)}']), unnest([{", ".join(reports.TIER_FIGURES)}])
+FROM ({reports.VALUE_TIERS_SQL})
+"""
+
 BUILD_SUMMARIES_SQL = f"""
 SELECT table_name, row_count FROM ({BUILD_LAYERS_SQL}) WHERE layer = 'dws'
 """

@@ -12,12 +12,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MONTH_PARTITION, RAW_SCHEMA
 
 
-def csv_scan(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read delivered CSV files with a header row.
+def csv_scan(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = False) -> DataFrame:
+    """Read delivered CSV files with a header row, also from folders below ``path``.
+
+    Quotes within a quoted field are doubled; an empty field is NULL.  With
+    ``multi_line``, quoted fields may hold line breaks, which makes a file the
+    work of a single task.
 
     By default the nine event columns are read with the declared raw schema,
     and ``enforceSchema=False`` makes a file whose header names other columns
@@ -25,7 +30,7 @@ def csv_scan(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     asks Spark to infer the types instead, which costs an extra pass and lets
     one malformed value turn a column into strings.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, recursiveFileLookup=True)
     if infer:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(RAW_SCHEMA).option("enforceSchema", False).csv(path)
@@ -41,15 +46,27 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def partitioned_sink(df: DataFrame, path: str, by: Sequence[str] = MONTH_PARTITION) -> None:
+def regrouped(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal rows out by the ``by`` columns before a partitioned write.
+
+    Without this, every task writes a file for every partition value it holds.
+    Adaptive execution splits a large value between tasks and merges small
+    ones, so that files come near the advisory partition size.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in by])
+
+
+def partitioned_sink(
+    df: DataFrame, path: str, by: Sequence[str] = MONTH_PARTITION, regroup: bool = True
+) -> None:
     """Replace a table, writing one folder per value of the ``by`` columns.
 
-    Rows whose partition values are NULL go to Hive's default partition.  The
-    data is not repartitioned by the partition columns first: one month would
-    then land in one task.  Each task writes the months it holds.
+    Rows whose partition values are NULL go to Hive's default partition.
+    ``regroup=False`` saves a shuffle where the rows of a value already lie
+    together, as in delivered files.
     """
     (
-        df.write.mode("overwrite")
+        (regrouped(df, by) if regroup else df).write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)
         .parquet(path)
@@ -63,13 +80,21 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str] = MONTH_PARTI
     partition overwrite).
     """
     (
-        df.write.mode("overwrite")
+        regrouped(df, by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
     )
 
 
+def clear_partition(spark: SparkSession, path: str, values: dict[str, object], schema: StructType) -> None:
+    """Leave one partition of a table without rows."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    folder = "/".join(names.getPartitionPathString(c, None if v is None else str(v)) for c, v in values.items())
+    fields = [f for f in schema.fields if f.name not in values]
+    parquet_sink(spark.createDataFrame([], StructType(fields)), f"{path.rstrip('/')}/{folder}")
+
+
 def partitioned_scan(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Read the month-partitioned clean table in its original column order.
 
