@@ -18,6 +18,7 @@ from shoplake.operators import (
     categories,
     cleaning,
     customers,
+    forecasts,
     funnels,
     graph,
     history,
@@ -488,3 +489,7 @@ def purge_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _built_warehouse(spark, source_dir, "purge")
     clean = storage.partitioned_scan(spark, layers.table_location(root, *layers.CLEAN_TABLE))
     return maintenance.purge_accounts(spark, root, customers.crawler_users(clean), new_work_dir(spark, "purge-staging"))
+
+
+def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasts.category_revenue_forecast(clean_shop_events(spark, source_dir))
