@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.tables import running_total, stored
+from shoplake.llm.tables import running_total, stored, with_own_id
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -118,12 +118,12 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents of the mix, each as often as :func:`mix_sources` takes it.
 
-    Columns are those of ``docs``.  Rows with a NULL id are in no mix."""
-    plan = mix_sources(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("_mixed_id")).agg(
-        F.max("copies").alias("_copies")
-    )
+    Columns are those of ``docs``.  Rows that repeat an id or have none are
+    documents of their own."""
+    rows = with_own_id(docs, id_col)
+    plan = mix_sources(rows, id_col="_row", **options).filter("copies > 0").select("_row", F.col("copies").alias("_copies"))
     return (
-        docs.join(plan.filter("_copies > 0"), F.col(id_col) == F.col("_mixed_id"))
+        rows.join(plan, "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        .select(*docs.columns)
     )

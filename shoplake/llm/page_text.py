@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,13 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-#: A comment, a declaration or a tag with its attributes; quoted values may
-#: hold a closing bracket.
+from shoplake.llm.tables import by_bytes
+
+#: A value after an equals sign.  Only there does a quote begin one, which may
+#: hold a closing bracket; any other quote is a character like others.
+VALUE = r"""=\s*+("[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)"""
+#: A comment, a declaration or a tag with its attributes.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|(?:{VALUE}|=))*+)>", re.S
 )
 #: An attribute: its whole name and, if it has one, its value.
-ATTRIBUTE = re.compile(r"""(=?[^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?""")
+ATTRIBUTE = re.compile(rf"(=?[^\s/>=]+)(?:\s*{VALUE})?")
 #: Elements whose content is text but never shown as such.
 RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -65,10 +70,28 @@ class Block:
     features: list[str]
 
 
+@dataclass(frozen=True)
+class Element:
+    """An open element, with what its ancestors and itself say about their text."""
+
+    tag: str = ""
+    hidden: bool = False
+    told: frozenset[str] = frozenset(["bias"])
+    leaf: str = "none"
+
+    def open(self, tag: str, attributes: str) -> Element:
+        hints, hidden = _attributes(attributes) if attributes else (frozenset(), False)
+        new = {"hint " + h for h in hints} | ({"in " + tag} if tag in TELLING else set())
+        told = self.told if new <= self.told else self.told | new
+        return Element(tag, self.hidden or hidden, told, self.leaf if tag in INLINE else tag)
+
+
 def blocks(source: str) -> list[Block]:
-    """The visible text blocks of a page in order, with their features."""
-    # Open elements: tag, hints of its attributes, whether its text is hidden.
-    stack: list[tuple[str, frozenset[str], bool]] = []
+    """The visible text blocks of a page in order, with their features.
+
+    The page is read once, from start to end."""
+    stack = [Element()]
+    opened: Counter[str] = Counter()
     found: list[Block] = []
     parts: list[str] = []
     linked = 0
@@ -76,8 +99,8 @@ def blocks(source: str) -> list[Block]:
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split()) if parts else ""
-        if text and not any(hidden for _, _, hidden in stack):
-            found.append(Block(text, _features(stack, text, linked)))
+        if text and not stack[-1].hidden:
+            found.append(Block(text, _features(stack[-1], text, linked)))
         parts.clear()
         linked = 0
 
@@ -86,22 +109,28 @@ def blocks(source: str) -> list[Block]:
         if raw:
             text = html.unescape(raw) if "&" in raw else raw
             parts.append(text)
-            if any(tag == "a" for tag, _, _ in stack[-3:]):
+            if any(e.tag == "a" for e in stack[-3:]):
                 linked += len(text)
 
-    at = 0
-    while m := MARKUP.search(source, at):
+    def leave(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
+    at, last = 0, source.rfind(">") + 1
+    # No tag ends after the last bracket, so none is looked for there.
+    while m := MARKUP.search(source, at, last):
         add(source[at : m.start()])
         at = m.end()
+        if m[0].startswith("<!--") and not m[0].endswith("-->"):
+            at = len(source)
         tag = (m[2] or "").lower()
         if not tag:
             continue
         if m[1]:
             if tag not in INLINE:
                 close()
-            if any(t == tag for t, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if opened[tag]:
+                leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag in RAW:
             # Of these, only an svg can close itself; a slash that ends an
@@ -117,14 +146,15 @@ def blocks(source: str) -> list[Block]:
         if tag not in INLINE:
             close()
             ends = IMPLIED_END.get(tag, set()) | ({"p"} if tag in ENDS_P else set())
-            for depth in range(len(stack) - 1, max(-1, len(stack) - 12), -1):
-                if stack[depth][0] in ends:
-                    del stack[depth:]
+            for depth in range(len(stack) - 1, max(0, len(stack) - 12), -1):
+                if stack[depth].tag in ends:
+                    leave(depth)
                     break
-                if stack[depth][0] not in INLINE and stack[depth][0] != "p":
+                if stack[depth].tag not in INLINE and stack[depth].tag != "p":
                     break
         if tag not in VOID and not m[3].endswith("/"):
-            stack.append((tag, *_attributes(m[3])) if m[3] else (tag, frozenset(), False))
+            stack.append(stack[-1].open(tag, m[3]))
+            opened[tag] += 1
     add(source[at:])
     close()
     return found
@@ -152,14 +182,8 @@ TELLING = frozenset(
 )
 
 
-def _features(stack: Sequence[tuple[str, frozenset[str], bool]], text: str, linked: int) -> list[str]:
-    found = {"bias"}
-    for tag, hints, _ in stack:
-        if tag in TELLING:
-            found.add("in " + tag)
-        found.update("hint " + h for h in hints)
-    leaf = next((t for t, _, _ in reversed(stack) if t not in INLINE), "none")
-    found.add("leaf " + leaf)
+def _features(around: Element, text: str, linked: int) -> list[str]:
+    found = {*around.told, "leaf " + around.leaf}
     size = len(text)
     found.add("size " + ("1" if size < 20 else "2" if size < 60 else "3" if size < 160 else "4"))
     share = linked / size
@@ -264,13 +288,11 @@ def extract_text(
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                texts = [main_text(p.as_py() or "", tagger) for p in batch.column(len(id_cols))]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
-                    names=schema.names,
-                )
+        for batch in by_bytes(batches, len(id_cols)):
+            texts = [main_text(p.as_py() or "", tagger) for p in batch.column(len(id_cols))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
+                names=schema.names,
+            )
 
     return pages.select(*id_cols, F.col(html_col).cast("string")).mapInArrow(extract, schema)

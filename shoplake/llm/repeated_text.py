@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.bit_filter import BitFilter
 from shoplake.llm.similar_documents import SliceHashes
-from shoplake.llm.tables import stored
+from shoplake.llm.tables import stored, with_own_id
 
 #: Bytes hashed at an anchor, a position that any copy of a passage also picks.
 ANCHOR = 32
@@ -99,13 +99,14 @@ def repeated_passages(
     another place is removed; with ``keep_first``, only if that place comes
     earlier in the order of block, id and position.  Texts are UTF-8 bytes, a
     NULL text is empty, and matches never cross documents.  With ``keep_text``,
-    characters cut in two are dropped.  Ids must not be NULL; rows that repeat
-    an id are documents of their own.
+    characters cut in two are dropped.  Rows that repeat an id or have none are
+    documents of their own, after all others.
 
     ``filter_bits``, a power of two, bounds the memory that preselects
     passages; if it is small for a corpus, more passages are compared."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
+    own = with_own_id(docs, id_col, "_id")
+    rows = own.select(F.col("_id").alias("id"), text.alias("text"))
     keys = stored(
         rows.select("id", F.xxhash64("text").alias("key"), F.octet_length("text").cast("long").alias("size")), "text-keys"
     )
@@ -231,9 +232,13 @@ def repeated_passages(
         "passage-order",
     )
     notes = copies.unionByName(told, allowMissingColumns=True).groupBy("block")
-    return in_blocks.cogroup(notes).applyInArrow(cut, schema).withColumn(
-        "id", F.col("id").cast(docs.schema[id_col].dataType)
-    ).withColumnRenamed("id", id_col)
+    left = in_blocks.cogroup(notes).applyInArrow(cut, schema)
+    # Numbers above all ids become ids again.
+    renamed = own.filter(~F.col("_id").eqNullSafe(F.col(id_col).cast("long"))).select(
+        F.col("_id").alias("id"), F.col(id_col).alias("_given"), F.lit(True).alias("_renamed")
+    )
+    given = F.when(F.col("_renamed"), F.col("_given")).otherwise(F.col("id").cast(docs.schema[id_col].dataType))
+    return left.join(renamed, "id", "left").select(given.alias(id_col), *left.columns[1:])
 
 
 def range_edges(ranges: int) -> np.ndarray:
@@ -247,17 +252,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Columns are those of ``docs``.  A document of which nothing is left goes;
     empty documents stay.  Rows that repeat an id or have none are documents of
     their own."""
-    keyed = docs.withColumn("_row", F.col(id_col).cast("long"))
-    counts = keyed.groupBy("_row").agg(F.count("*").alias("_n"))
-    repeated = stored(counts.filter("_n > 1 and _row is not null").select("_row"), "repeated-ids")
-    # Rows without an id of their own get numbers above all ids.
-    above = max(keyed.agg(F.max("_row")).first()[0] or 0, 0) + 1
-    numbered = stored(
-        keyed.filter("_row is null").unionByName(keyed.join(repeated, "_row", "left_semi"))
-        .withColumn("_row", F.lit(above) + F.monotonically_increasing_id()),
-        "numbered-documents",
-    )
-    rows = keyed.filter("_row is not null").join(repeated, "_row", "left_anti").unionByName(numbered)
+    rows = with_own_id(docs, id_col)
     cut = repeated_passages(rows, "_row", text_col, keep_text=True, **options)
     left = cut.filter("n_removed < n_bytes or n_bytes = 0").select(
         "_row", F.col("text").alias("_text"), F.col("n_removed").alias("_removed")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.bit_filter import BitFilter
 from shoplake.llm.components import connected_components
-from shoplake.llm.tables import stored
+from shoplake.llm.tables import by_bytes, stored, with_own_id
 
 UPPER = bytes(range(65, 91))
 LOWER = bytes(range(97, 123))
@@ -30,6 +30,8 @@ FOLD = bytes.maketrans(UPPER, LOWER)
 BASE = 0x9E3779B97F4A7C15
 #: Shingles are ordered by how many of these numbers of documents they exceed.
 COMMON = (1, 4, 32, 256)
+#: Bytes of text whose shingles a task holds at once; they take about 70 times as many.
+BATCH_BYTES = 1 << 20
 BYTE_VALUES = np.random.default_rng(64).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -153,18 +155,16 @@ def similar_documents(
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                sets = shingle_sets(batch.column(1).to_pylist(), words)
-                # Two sums over the set, one of them of other hashes: its digest.
-                sums = [(int(s.sum(dtype=np.uint64)), int(mixed(s ^ np.uint64(BASE)).sum(dtype=np.uint64))) for s in sets]
-                digests = np.array(sums, np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(digests[:, 0]), pa.array(digests[:, 1])],
-                    names=["id", "n", "high", "low"],
-                )
+        for batch in by_bytes(batches, 1, BATCH_BYTES):
+            sets = shingle_sets(batch.column(1).to_pylist(), words)
+            # Two sums over the set, one of them of other hashes: its digest.
+            sums = [(int(s.sum(dtype=np.uint64)), int(mixed(s ^ np.uint64(BASE)).sum(dtype=np.uint64))) for s in sets]
+            digests = np.array(sums, np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(digests[:, 0]), pa.array(digests[:, 1])],
+                names=["id", "n", "high", "low"],
+            )
 
     sizes = stored(rows.mapInArrow(describe, "id long, n long, high long, low long"), "shingle-sets")
     # Equal sets are one class, represented by its smallest id.
@@ -175,11 +175,10 @@ def similar_documents(
     # which consist of them lead with any.  Looking for them among the first of
     # each set by hash, twice as many as lead, is enough to find most.
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                sets = shingle_sets(whole.column(0).slice(at, 512).to_pylist(), words)
-                firsts = np.concatenate([s[: 2 * leading(len(s), percent)] for s in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(firsts.view(np.int64))], names=["token"])
+        for batch in by_bytes(batches, 0, BATCH_BYTES):
+            sets = shingle_sets(batch.column(0).to_pylist(), words)
+            firsts = np.concatenate([s[: 2 * leading(len(s), percent)] for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(firsts.view(np.int64))], names=["token"])
 
     repeated = rows.select("text").mapInArrow(early, "token long").groupBy("token").agg(F.count("*").alias("n"))
     late = docs.sparkSession.sparkContext.broadcast(
@@ -187,18 +186,16 @@ def similar_documents(
     )
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                firsts = []
-                for s in shingle_sets(batch.column(1).to_pylist(), words):
-                    last = late.value.holds(s)
-                    firsts.append(np.concatenate([s[~last], s[last]])[: leading(len(s), percent)])
-                owner = np.repeat(np.arange(len(firsts)), [len(f) for f in firsts])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(firsts).view(np.int64))],
-                    names=["id", "token"],
-                )
+        for batch in by_bytes(batches, 1, BATCH_BYTES):
+            firsts = []
+            for s in shingle_sets(batch.column(1).to_pylist(), words):
+                last = late.value.holds(s)
+                firsts.append(np.concatenate([s[~last], s[last]])[: leading(len(s), percent)])
+            owner = np.repeat(np.arange(len(firsts)), [len(f) for f in firsts])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(firsts).view(np.int64))],
+                names=["id", "token"],
+            )
 
     leads = stored(
         rows.filter("id is not null").mapInArrow(lead, "id long, token long")
@@ -217,19 +214,16 @@ def similar_documents(
     candidates = shared_rows(leads, "candidates").select("id").distinct()
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                found = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist(), words)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "set"])
+        for batch in by_bytes(batches, 1, BATCH_BYTES):
+            found = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist(), words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "set"])
 
     sets = stored(rows.join(candidates, "id", "left_semi").mapInArrow(sets_of, "id long, set binary"), "candidate-sets")
 
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                found = whole.column(0).slice(at, 512).to_pylist()
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(found), np.int64))], names=["token"])
+        for batch in by_bytes(batches, 0, BATCH_BYTES):
+            found = batch.column(0).to_pylist()
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(found), np.int64))], names=["token"])
 
     held_by = stored(
         sets.select("set").mapInArrow(tokens_of, "token long").groupBy("token").agg(F.count("*").alias("n")).filter("n > 1"),
@@ -240,23 +234,21 @@ def similar_documents(
     )
 
     def lead_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                found = [np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(1)]
-                sizes_ = np.array([len(s) for s in found], np.int32)
-                counts = np.array([leading(n, percent) for n in sizes_.tolist()], int)
-                firsts = []
-                for s, count in zip(found, counts.tolist(), strict=True):
-                    level = np.sum([f.holds(s) for f in common.value], axis=0)
-                    firsts.append(s[np.argsort(level, kind="stable")[:count]])
-                owner = np.repeat(np.arange(len(found)), counts)
-                place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(firsts).view(np.int64)),
-                     pa.array(sizes_[owner]), pa.array((sizes_[owner] - place).astype(np.int32))],
-                    names=["id", "token", "n", "rest"],
-                )
+        for batch in by_bytes(batches, 1, BATCH_BYTES):
+            found = [np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(1)]
+            sizes_ = np.array([len(s) for s in found], np.int32)
+            counts = np.array([leading(n, percent) for n in sizes_.tolist()], int)
+            firsts = []
+            for s, count in zip(found, counts.tolist(), strict=True):
+                level = np.sum([f.holds(s) for f in common.value], axis=0)
+                firsts.append(s[np.argsort(level, kind="stable")[:count]])
+            owner = np.repeat(np.arange(len(found)), counts)
+            place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(firsts).view(np.int64)),
+                 pa.array(sizes_[owner]), pa.array((sizes_[owner] - place).astype(np.int32))],
+                names=["id", "token", "n", "rest"],
+            )
 
     matrix = shared_rows(
         stored(sets.mapInArrow(lead_rarest, "id long, token long, n int, rest int"), "rarest-shingles"), "shingle-documents"
@@ -357,7 +349,9 @@ def similar_documents(
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents without near-duplicates: of each group, the one with the
-    smallest id.  Columns are those of ``docs``; rows with a NULL id stay."""
-    groups = similar_documents(docs, id_col=id_col, **options)
-    copies = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    smallest id.  Columns are those of ``docs``.  Rows that repeat an id or have
+    none are documents of their own, and come after all others."""
+    rows = with_own_id(docs, id_col)
+    groups = similar_documents(rows, id_col="_row", **options)
+    copies = groups.filter("_row <> component_id").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)

@@ -79,6 +79,26 @@ def labelled_sample(
     return texts.join(F.broadcast(chosen), "id").select("id", "text", "label")  # at most ``rows`` ids
 
 
+def with_own_id(docs: DataFrame, id_col: str, name: str = "_row") -> DataFrame:
+    """Add ``name``: a whole number for every row that no other row has.
+
+    It is the row's id where that is its own; rows that repeat an id or have
+    none get numbers above all ids, and are stored with them, so that every
+    reader sees the same."""
+    keyed = docs.withColumn(name, F.col(id_col).cast("long"))
+    counts = keyed.groupBy(name).agg(F.count("*").alias("_n")).filter(f"_n > 1 or {name} is null")
+    shared = stored(counts.select(name), "repeated-ids")
+    if shared.isEmpty():
+        return keyed
+    above = max(keyed.agg(F.max(name)).first()[0] or 0, 0) + 1
+    same = keyed[name].eqNullSafe(shared[name])
+    numbered = stored(
+        keyed.join(shared, same, "left_semi").withColumn(name, F.lit(above) + F.monotonically_increasing_id()),
+        "numbered-documents",
+    )
+    return keyed.join(shared, same, "left_anti").unionByName(numbered)
+
+
 def running_total(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of the long column ``value`` over all rows that
     come earlier in ``order``.

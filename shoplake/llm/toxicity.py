@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from shoplake.llm.tables import stored
+from shoplake.llm.tables import labelled_sample, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Longer words also count under their beginning, which scores unseen forms.
@@ -82,38 +82,30 @@ def maximal_segments(
 
     ``hits`` are (word number, weight, start, end) of weighted words; every
     word between two of them weighs ``other``, which is negative."""
-    # Each candidate: score before it, score up to its end, start, end.
-    stack: list[tuple[float, float, int, int]] = []
+    # Each candidate: score before it, score up to its end, start, end, and the
+    # number of the nearest candidate that starts lower (or -1).
+    stack: list[tuple[float, float, int, int, int]] = []
     total, last = 0.0, -1
     for at, weight, start, end in hits:
         total += other * (at - last - 1)
         before, total, last = total, total + weight, at
         if weight <= 0:
             continue
-        new = (before, total, start, end)
-        while stack:
-            # The nearest candidate that starts lower absorbs what follows it,
-            # if the new end is higher than its own.
-            j = len(stack) - 1
-            while j >= 0 and stack[j][0] >= new[0]:
-                j -= 1
-            if j < 0 or stack[j][1] >= new[1]:
+        # The nearest candidate that starts lower absorbs what follows it, if
+        # the new end is higher than its own.  Following the links, no candidate
+        # is passed twice.
+        j = len(stack) - 1
+        while j >= 0:
+            if stack[j][0] >= before:
+                j = stack[j][4]
+            elif stack[j][1] < total:
+                before, _, start, _, j_next = stack[j]
+                del stack[j:]
+                j = j_next
+            else:
                 break
-            new = (stack[j][0], new[1], stack[j][2], new[3])
-            del stack[j:]
-        stack.append(new)
-    return [(start, end, high - low) for low, high, start, end in stack]
-
-
-def _labelled_sample(docs, labels, id_col, text_col, label_col, rows) -> DataFrame:
-    """At most ``rows`` labelled texts, chosen by a hash of their id."""
-    chosen = (
-        labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-        .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("label"))
-        .orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    )
-    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "_id").select("text", "label")  # at most ``rows`` ids
+        stack.append((before, total, start, end, j))
+    return [(start, end, high - low) for low, high, start, end, _ in stack]
 
 
 def train(
@@ -132,7 +124,7 @@ def train(
     weight of the prior in words; only words whose log-odds are ``min_z``
     standard deviations above zero are kept.  Without documents of both kinds
     the model finds nothing and gives every text the same probability."""
-    sample = stored(_labelled_sample(docs, labels, id_col, text_col, label_col, sample_rows), "toxicity-sample")
+    sample = stored(labelled_sample(docs, labels, id_col, text_col, label_col, sample_rows).select("text", "label"), "toxicity-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,11 +222,9 @@ def without_toxic(
     docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3
 ) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``; columns stay."""
-    at = docs.columns.index(text_col)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            clean = [model.probability(model.evidence(t.as_py() or "")[0]) < threshold for t in batch.column(at)]
-            yield batch.filter(pa.array(clean, pa.bool_()))
+    # Only texts go to Python; the other columns wait in the JVM.
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([model.probability(model.evidence(t.as_py() or "")[0]) < threshold for t in texts], pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.filter(clean(F.col(text_col).cast("string")))

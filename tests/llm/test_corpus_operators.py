@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -332,3 +333,43 @@ def test_empty_tables(spark, tokenizer):
         similar_documents.one_of_each(docs), repeated_text.without_repeats(docs), mixing.mixed_documents(docs),
     ):
         assert df.isEmpty()
+
+
+def test_stray_quotes_lose_no_text():
+    page = (
+        "<body><p class=\"a\"\">One.</p><p>Two.</p><p title='it's'>Three.</p><a href=x=y>Four.</a>"
+        "<p data=\"a>b\" c = 'd>'>Five.</p><p a= >Six.</p><p a=\"open>Seven.</p>8 > 7 < 9"
+    )
+    assert [b.text for b in blocks(page)] == ["One.", "Two.", "Three.", "Four.", "Five.", "Six.", "Seven.", "8 > 7 < 9"]
+
+
+def test_time_grows_with_length_and_not_its_square():
+    start = time.perf_counter()
+    assert len(blocks("<div>a few words " * 8000)) == 8000
+    assert len(blocks("a <b " * 8000)) == 1
+    hits = [(i * 5000, 5.0, i, i + 1) for i in range(20_000)]
+    assert len(toxicity.maximal_segments(hits, -0.01)) == 20_000
+    assert time.perf_counter() - start < 5
+
+
+def test_stages_on_repeated_rows_null_ids_and_long_texts(spark, tokenizer):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(3, 7)))
+    text = lambda n: " ".join(word() for _ in range(n))
+    same, other, shared = text(80), text(90), text(60)
+    rows = [(1, same), (1, same), (1, other), (2, same), (None, text(70)), (None, text(75)), (3, None), (4, ""),
+            (5, text(60_000)), (6, f"{text(30)} {shared} {text(20)}"), (7, f"{text(25)} {shared} {text(25)}")]
+    docs = spark.createDataFrame([(i, t, "s", 0) for i, t in rows], "doc_id long, text string, source string, _n int")
+    clean = toxicity.without_toxic(docs, toxicity.ToxicityModel())
+    assert Counter(map(tuple, clean.collect())) == Counter(map(tuple, docs.collect()))
+    kept = similar_documents.one_of_each(clean)
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["1", "2", "None", "None", "3", "4", "5", "6", "7"])
+    cut = repeated_text.without_repeats(kept)
+    lengths = {r.doc_id: len(r.text or "") for r in cut.collect()}
+    assert cut.count() == 9 and lengths[7] < lengths[6] - 200 and lengths[5] == len(rows[8][1])
+    mixed = mixing.mixed_documents(cut)
+    assert Counter(map(tuple, mixed.collect())) == Counter(map(tuple, cut.collect()))
+    packed = packing.pack_documents(mixed, tokenizer).collect()
+    assert len({(str(r.doc_id), r.start, r.length, r.ids_crc32) for r in packed}) >= 9
+    passages = repeated_text.repeated_passages(docs, keep_first=False).collect()
+    assert sorted(str(r.doc_id) for r in passages) == sorted(str(i) for i, _ in rows)
