@@ -493,3 +493,26 @@ def purge_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecasts.category_revenue_forecast(clean_shop_events(spark, source_dir))
+
+
+def summary_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse from ``shop_events``, then carry the delivered files
+    into it; the signed changes of the daily product sales."""
+    root = _built_warehouse(spark, source_dir, "corrections")
+    landed = feed.land_raw_events(tables.feed_lines(spark, source_dir))
+    return maintenance.apply_corrections(spark, root, landed, new_work_dir(spark, "corrections-staging"))["product_daily_sales"]
+
+
+def reach_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a sketch of each day's users, then answer all ranges from these."""
+    path = new_work_dir(spark, "daily-reach")
+    sketches.store_daily_reach(clean_shop_event_keys(spark, source_dir), path)
+    return sketches.reach_of_ranges(spark.read.parquet(path))
+
+
+def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_elasticity(clean_shop_events(spark, source_dir))
+
+
+def time_to_repurchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.time_to_repurchase(clean_shop_event_keys(spark, source_dir))

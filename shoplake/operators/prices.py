@@ -107,6 +107,34 @@ def price_change_effect(clean: DataFrame, days: int = EFFECT_DAYS) -> DataFrame:
     )
 
 
+def price_elasticity(clean: DataFrame) -> DataFrame:
+    """How strongly purchases react to price, per category code.
+
+    Each product's days are compared with its own means, so that dear and cheap
+    products count alike: elasticity e says that a price one percent above the
+    product's mean goes with e percent more purchases than usual.  A day's price
+    is the lower median of its rows.  Products whose price never changes or that
+    nobody buys say nothing and are left out."""
+    days = (
+        clean.filter(F.col("category_code").isNotNull() & F.col("event_date").isNotNull())
+        .groupBy("product_id", "category_code", "event_date")
+        .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("price"), M.purchases().alias("sold"))
+    )
+    product = Window.partitionBy("category_code", "product_id")  # a row per day at most
+    usual = days.withColumns({
+        "move": F.col("price") / F.avg("price").over(product) - 1, "usual": F.avg("sold").over(product),
+        "changes": F.min("price").over(product) < F.max("price").over(product),
+    }).filter("changes and usual > 0")
+    per_product = usual.groupBy("category_code", "product_id").agg(
+        F.count("*").alias("days"), F.sum(F.col("move") * (F.col("sold") - F.col("usual"))).alias("together"),
+        F.sum(F.col("usual") * F.col("move") ** 2).alias("alone"),
+    )
+    return per_product.groupBy("category_code").agg(
+        F.count("*").alias("products"), F.sum("days").alias("observations"),
+        (F.round(F.sum("together") / F.sum("alone"), 4) + F.lit(0.0)).alias("elasticity"),
+    )
+
+
 # DuckDB references for tests, over a ``shop_events`` view.
 CATEGORY_PRICE_INDEX_SQL = CLEAN_EVENTS_CTE + """
 , weekly AS (
@@ -159,3 +187,17 @@ SELECT CASE WHEN price < 10 THEN '0-10' WHEN price < 50 THEN '10-50' WHEN price
        count(*) AS purchase_count, {S.money_total("price")} AS revenue, count(DISTINCT user_id) AS buyers
 FROM clean_events WHERE event_type = 'purchase' GROUP BY 1
 """
+
+PRICE_ELASTICITY_SQL = CLEAN_EVENTS_CTE + """
+, days AS (
+    SELECT product_id, category_code, event_date, quantile_disc(price, 0.5) AS p,
+           count(*) FILTER (WHERE event_type = 'purchase') AS d
+    FROM clean_events WHERE category_code IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL
+), means AS (
+    SELECT product_id, category_code, avg(p) AS p0, avg(d) AS d0 FROM days GROUP BY ALL
+    HAVING min(p) < max(p) AND max(d) > 0
+)
+SELECT category_code, count(DISTINCT product_id) AS products, count(*) AS observations,
+       round(sum((p / p0 - 1) * (d - d0)) / sum(d0 * (p / p0 - 1) ** 2), 4) AS elasticity
+FROM days JOIN means USING (product_id, category_code) GROUP BY category_code
+"""

@@ -9,10 +9,11 @@ rerun keeps the same rows however the data is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.schema import CART, EVENT_KEY, PURCHASE, REMOVE, VIEW
+from shoplake.sources.storage import replace_partitions
 
 DISTINCT_RSD = 0.01
 HEAVY_HITTER_SHARE = 0.005
@@ -65,3 +66,33 @@ def sample_events_stratified(clean: DataFrame, seed: int = SAMPLE_SEED) -> DataF
     """
     draw = F.pmod(F.xxhash64(*[F.col(k) for k in EVENT_KEY], F.lit(seed)), F.lit(2**53)) / F.lit(_UNIT)
     return clean.filter(draw < keep_probability())
+
+
+#: Sketches of 2**14 registers err by 0.8 percent (one standard deviation).
+REACH_LOG2_REGISTERS = 14
+
+
+def store_daily_reach(clean: DataFrame, path: str) -> None:
+    """Store one mergeable sketch of the distinct users of every day.
+
+    Days that ``clean`` has no rows for keep what is stored."""
+    daily = clean.filter(F.col("event_date").isNotNull()).groupBy("event_date").agg(
+        F.hll_sketch_agg("user_id", F.lit(REACH_LOG2_REGISTERS)).alias("users")
+    )
+    replace_partitions(daily, path, by=["event_date"])
+
+
+def reach_of_ranges(daily: DataFrame) -> DataFrame:
+    """Estimated distinct users of every range of stored days: from_date,
+    to_date and approx_users.
+
+    Each range adds one day to the next shorter one, so a sketch is merged once
+    per range and no event is read."""
+    dates = daily.agg(F.collect_set("event_date").alias("dates"))  # one date per stored day
+    starts = F.filter("dates", lambda d: d <= F.col("event_date"))
+    ranges = daily.crossJoin(F.broadcast(dates)).select(F.explode(starts).alias("from_date"), F.col("event_date").alias("to_date"), "users")
+    longer = Window.partitionBy("from_date").orderBy("to_date")
+    return ranges.select(
+        "from_date", "to_date",
+        F.hll_sketch_estimate(F.hll_union_agg("users").over(longer)).cast("double").alias("approx_users"),
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.functions.calendar import utc_date
-from shoplake.operators import cleaning, customers
+from shoplake.operators import cleaning, customers, summaries
 from shoplake.plans import incremental, layers
 from shoplake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EVENT_COLUMNS, EVENT_KEY, MONTH_PARTITION, RAW_SCHEMA
 from shoplake.sources import feed, storage
@@ -202,6 +202,73 @@ def purge_accounts(spark: SparkSession, root: str, accounts: DataFrame, staging:
     )
 
 
+SUMMARY_KEYS = {
+    "user_daily_behavior": ("user_id", "event_date"),
+    "product_daily_sales": ("product_id", "event_date", "brand", "category_code"),
+    "monthly_summary": ("event_year", "event_month"),
+}
+
+
+def _same(left: DataFrame, right: DataFrame, columns: Iterable[str]) -> F.Column:
+    """Join condition on equal columns; NULL equals NULL."""
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
+def _changed_events(spark: SparkSession, incoming: DataFrame, clean: str) -> DataFrame:
+    """The clean rows that a merge of ``incoming`` removes from the stored table
+    (change -1) and those it adds (1); rows it replaces by equal ones are neither."""
+    months = [tuple(r) for r in incoming.select(*MONTH_PARTITION).distinct().collect()]  # one row per month
+    stored = storage.partitioned_scan(spark, clean).filter(storage.months_predicate(months))
+    replaced = stored.join(incoming, _same(stored, incoming, EVENT_KEY), "left_semi")
+    return _net_changes(replaced, incoming)
+
+
+def _net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The difference of two tables as signed rows, compared in all columns."""
+    signed = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+    net = signed.groupBy(*before.columns).agg(F.sum("change").cast("int").alias("change"))
+    return net.filter("change <> 0").select("change", *before.columns)
+
+
+def apply_corrections(spark: SparkSession, root: str, incoming_raw: DataFrame, staging: str) -> dict[str, DataFrame]:
+    """Merge raw rows into the clean table under ``root`` and carry what they
+    change into the stored summaries.
+
+    Only summary groups with a changed event are computed anew, from the clean
+    rows of that group.  ``staging`` is a folder for this delivery alone; with
+    it, a job that was stopped can run again and applies each change once.
+
+    Returns per summary table its signed change rows: -1 for a row that went, 1
+    for one that came."""
+    path = layers.table_location(root, *layers.CLEAN_TABLE)
+    incoming = cleaning.clean_events(incoming_raw)
+    events = _staged(spark, f"{staging}/events", lambda: _changed_events(spark, incoming, path))
+    incremental.merge_clean_rows(spark, events.filter("change = 1").select(*CLEAN_COLUMNS), path, f"{staging}/clean")
+    clean = storage.partitioned_scan(spark, path).filter(
+        storage.months_predicate([tuple(r) for r in events.select(*MONTH_PARTITION).distinct().collect()])
+    )
+    changes = {}
+    for layer, name in layers.SUMMARY_TABLES:
+        table, keys = layers.table_location(root, layer, name), SUMMARY_KEYS[name]
+        groups = events.select(*keys).distinct()
+
+        def changed(table: str = table, name: str = name, keys: tuple = keys, groups: DataFrame = groups) -> DataFrame:
+            stored = storage.parquet_scan(spark, table)
+            fresh = layers.SUMMARY_BUILDERS[name](clean.join(groups, _same(clean, groups, keys), "left_semi"))
+            return _net_changes(stored.join(groups, _same(stored, groups, keys), "left_semi"), fresh)
+
+        changes[name] = _staged(spark, f"{staging}/{name}-changes", changed)
+
+        def corrected(table: str = table, keys: tuple = keys, rows: DataFrame = changes[name]) -> DataFrame:
+            stored, gone = storage.parquet_scan(spark, table), rows.filter("change = -1")
+            left = stored.join(gone, _same(stored, gone, keys), "left_anti")
+            return left.unionByName(rows.filter("change = 1").select(*stored.columns))
+
+        storage.parquet_sink(_staged(spark, f"{staging}/{name}", corrected), table)
+    _update_reports(spark, root)
+    return changes
+
+
 def _grouped_rows(clean: str, raw_rows: str, events: str, tables: str = "") -> str:
     """DuckDB statement with a row per warehouse table: layer, table_name,
     row_count, events and purchases over the clean rows ``clean``."""
@@ -256,3 +323,12 @@ SELECT layer, table_name, b.row_count AS rows_before, a.row_count AS rows_after,
        b.events AS events_before, a.events AS events_after
 FROM before b JOIN after a USING (layer, table_name)
 """
+
+# The difference of product_daily before and after the feed is merged.
+SUMMARY_CHANGES_SQL = f"""
+WITH before_rows AS ({summaries.PRODUCT_DAILY_SQL}),
+merged AS ({incremental.MERGE_FEED_INTO_CLEAN_SQL}),
+after_rows AS ({summaries.PRODUCT_DAILY_SQL.removeprefix(cleaning.CLEAN_EVENTS_CTE).replace("clean_events", "merged")})
+SELECT -1 AS change, * FROM (SELECT * FROM before_rows EXCEPT SELECT * FROM after_rows)
+UNION ALL SELECT 1, * FROM (SELECT * FROM after_rows EXCEPT SELECT * FROM before_rows)
+"""

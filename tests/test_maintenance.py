@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import glob
+from collections import Counter
 
 import pytest
 
 from shoplake import catalog
 from shoplake.plans import layers, maintenance
-from shoplake.sources import storage, tables
+from shoplake.sources import feed, storage, tables
 from shoplake.sources.workspace import new_work_dir
 from tests.compare import assert_matches_sql, rows_of_spark
 
@@ -120,3 +121,23 @@ def test_a_partitioned_table_has_few_files_and_splits_a_large_month(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert 6 < count(f"{path}/split") < 60
+
+
+def test_corrections_change_only_touched_groups_and_apply_once(spark, sf_small, monkeypatch):
+    raw = tables.shop_events(spark, sf_small)
+    landed = feed.land_raw_events(tables.feed_lines(spark, sf_small)).cache()
+    root, staging = built(spark, raw), new_work_dir(spark, "staging")
+    before = contents(spark, root, layers.SUMMARY_TABLES)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        stop_after(patch, 7)  # while the second summary is put in place
+        maintenance.apply_corrections(spark, root, landed, staging)
+    changes = maintenance.apply_corrections(spark, root, landed, staging)
+    assert_matches_sql(changes["product_daily_sales"], maintenance.SUMMARY_CHANGES_SQL, sf_small)
+    clean = storage.partitioned_scan(spark, layers.table_location(root, *layers.CLEAN_TABLE))
+    after = contents(spark, root, layers.SUMMARY_TABLES)
+    for layer, name in layers.SUMMARY_TABLES:
+        assert after[layer, name] == rows_of_spark(layers.SUMMARY_BUILDERS[name](clean))
+        signed = {sign: Counter(rows_of_spark(changes[name].filter(f"change = {sign}").drop("change"))) for sign in (-1, 1)}
+        assert Counter(before[layer, name]) - signed[-1] + signed[1] == Counter(after[layer, name])
+    again = maintenance.apply_corrections(spark, root, landed, new_work_dir(spark, "staging"))
+    assert all(rows.isEmpty() for rows in again.values())
