@@ -32,7 +32,7 @@ from shoplake.operators import (
     trends,
 )
 from shoplake.plans import incremental, landing, layers, maintenance
-from shoplake.streaming import arrivals, clean_table, dedup, ingest, late_rows, windows
+from shoplake.streaming import arrivals, clean_table, dedup, ingest, late_rows, reminders, windows
 from shoplake.streaming.source import arrival_stream
 from shoplake.sources import feed, storage, tables
 from shoplake.sources.workspace import new_work_dir
@@ -516,3 +516,10 @@ def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def time_to_repurchase(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.time_to_repurchase(clean_shop_event_keys(spark, source_dir))
+
+
+def cart_reminders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow the arrival stream and store a reminder for every forgotten cart."""
+    root = new_work_dir(spark, "cart-reminders")
+    reminders.write_cart_reminders(_arrivals(spark, source_dir), f"{root}/reminders", f"{root}/checkpoint")
+    return reminders.read_cart_reminders(spark, f"{root}/reminders")

@@ -14,7 +14,7 @@ from shoplake.operators import cleaning, reports
 from shoplake.schema import ARRIVAL_SCHEMA
 from shoplake.sources import storage, tables
 from shoplake.sources.workspace import new_work_dir
-from shoplake.streaming import arrivals, clean_table, dedup, ingest, late_rows, windows
+from shoplake.streaming import arrivals, clean_table, dedup, ingest, late_rows, reminders, windows
 from shoplake.streaming.source import arrival_stream
 from tests.compare import assert_matches_sql
 
@@ -155,3 +155,41 @@ def test_late_rows_keep_large_ids_and_nan_prices(spark):
     late = {r.stream_offset: r for r in catalog.stream_late_rows(spark, f"{root}/in").collect()}
     assert late.keys() == {2, 3} and (late[2].product_id, late[3].category_id, late[3].user_id) == (big, big, big)
     assert late[2].price != late[2].price and late[3].price is None and late[3].product_id is None
+
+
+def test_cart_reminders_over_restarts(spark, sf_small):
+    table = tables.event_arrivals(spark, sf_small)
+    root = new_work_dir(spark, "test-reminders")
+    landing, sink = f"{root}/landing", f"{root}/reminders"
+    first, last = table.agg(F.min(F.unix_seconds("arrival_time")), F.max(F.unix_seconds("arrival_time"))).first()
+    piece = F.floor((F.unix_seconds("arrival_time") - first) * PIECES / (last - first + 1))
+    counts = []
+    for i in range(PIECES):
+        # Two files at a time, so a restart also meets several micro-batches.
+        table.filter(piece == i).coalesce(1).write.parquet(f"{landing}/{i}")
+        if i % 2:
+            stream = arrival_stream(spark, f"{landing}/*", file_glob="part-*.parquet", files_per_trigger=1)
+            reminders.write_cart_reminders(stream, sink, f"{root}/checkpoint")
+            counts.append(reminders.read_cart_reminders(spark, sink).count())
+    assert 0 < counts[0] < counts[1]
+    assert_matches_sql(reminders.read_cart_reminders(spark, sink), reminders.CART_REMINDERS_SQL, sf_small)
+
+
+def test_cart_reminders_at_the_edge(spark):
+    at = lambda minute: datetime.datetime(2024, 1, 1, 10 + minute // 60, minute % 60, tzinfo=datetime.timezone.utc)
+    rows = [  # user, type, event minute, arrival minute; all made up
+        (1, "cart", 0, 0), (1, "purchase", 5, 30),  # settled at the last moment
+        (2, "cart", 0, 0), (2, "purchase", 5, 31),  # too late
+        (3, "remove_from_cart", 4, 4), (3, "cart", 2, 5),  # settled before it arrived
+        (4, "purchase", 0, 0), (4, "cart", 1, 1), (4, "cart", 1, 20),  # bought before, delivered twice
+        (5, "cart", 20, 30), (6, "cart", 20, 31), (7, "view", 60, 60),  # due with the last row, and not yet due
+    ]
+    table = spark.createDataFrame(
+        [(i, at(a), at(e), t, 9, None, None, None, 1.0, u, None) for i, (u, t, e, a) in enumerate(rows)], ARRIVAL_SCHEMA
+    )
+    root = new_work_dir(spark, "test-reminder-edges")
+    table.coalesce(1).write.parquet(f"{root}/landing")
+    reminders.write_cart_reminders(arrival_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/checkpoint")
+    found = reminders.read_cart_reminders(spark, f"{root}/out").selectExpr("user_id", "unix_seconds(reminder_time) AS due")
+    start = int(at(0).timestamp())
+    assert sorted((r.user_id, (r.due - start) // 60) for r in found.collect()) == [(2, 30), (4, 31), (5, 60)]
