@@ -9,9 +9,10 @@ until the emptiest sequences hold nothing.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,15 @@ from pyspark.sql.types import (
     StructField,
     StructType,
 )
+from tokenizers import Tokenizer
 
 from shoplake.llm.tables import stored
 from shoplake.llm.vocabulary import PRETOKEN, added_tokens, byte_tokens
 
+#: White space in a row, in characters, that the faster encoder surely takes.
+LONG_SPACE = 100_000
+SPACES = re.compile(r"\s++")
+
 
 @lru_cache(maxsize=2)
 def _encoding(path: str) -> tiktoken.Encoding:
@@ -38,6 +44,23 @@ def _encoding(path: str) -> tiktoken.Encoding:
     )
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def encode(text: str, path: str) -> list[int]:
+    """Token ids of a whole text.
+
+    The faster encoder gives up on a very long run of white space; such texts
+    take the tokenizer itself, which is slower and gives the same ids."""
+    if len(text) > LONG_SPACE and any(len(m[0]) > LONG_SPACE for m in SPACES.finditer(text)):
+        return _tokenizer(path).encode(text, add_special_tokens=False).ids
+    encoding = _encoding(path)
+    added = encoding.special_tokens_set
+    return encoding.encode(text, allowed_special=added) if added else encoding.encode_ordinary(text)
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -65,15 +88,12 @@ def token_pieces(
     names = [f.name for f in fields]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(tokenizer_file)
-        added = encoding.special_tokens_set
-        encode = partial(encoding.encode, allowed_special=added) if added else encoding.encode_ordinary
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
                 for row, text in enumerate(batch.column(1).to_pylist()):
-                    tokens = encode(text or "")
+                    tokens = encode(text or "", tokenizer_file)
                     tokens.append(end_id)
                     data, n = np.array(tokens, "<u4"), len(tokens)
                     start, upto = 0, n % length or length

@@ -373,3 +373,13 @@ def test_stages_on_repeated_rows_null_ids_and_long_texts(spark, tokenizer):
     assert len({(str(r.doc_id), r.start, r.length, r.ids_crc32) for r in packed}) >= 9
     passages = repeated_text.repeated_passages(docs, keep_first=False).collect()
     assert sorted(str(r.doc_id) for r in passages) == sorted(str(i) for i, _ in rows)
+
+
+def test_long_white_space_is_packed(spark, tokenizer):
+    from tokenizers import Tokenizer
+
+    text = "start" + " " * 1_500_000 + "end\n" + "\t \n" * 50_000
+    ids = Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+    assert packing.encode(text, tokenizer) == ids
+    pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), tokenizer).collect()
+    assert sum(p.length for p in pieces) == len(ids) + 1
