@@ -2,16 +2,16 @@
 
 Documents longer than a sequence are cut from the end into whole sequences;
 what is left at their start, and every shorter document, is packed.  Packing
-runs in independent blocks: best fit first, then a local search that moves and
-exchanges pieces between underfull sequences so that full ones get fuller,
-until the emptiest sequences hold nothing.
+runs in independent blocks: pieces are placed in turn, then a local search moves
+and exchanges them between underfull sequences so that one gets fuller, until
+the emptiest sequences hold nothing.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -124,78 +124,93 @@ def token_pieces(
     return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(cut, StructType(fields))
 
 
-def best_fit(sizes: np.ndarray, room: int) -> list[list[int]]:
-    """Place items, longest first, where the least room is left over."""
+def in_turn(size: Sequence[int], room: int) -> list[list[int]]:
+    """Place items in the order given, a new bin for each that finds no room."""
     bins: list[list[int]] = []
-    free: list[list[int]] = [[] for _ in range(room + 1)]
-    open_ = 0  # bit r is set while a bin has room r
-    for item in np.argsort(-sizes, kind="stable").tolist():
-        size = int(sizes[item])
-        above = open_ >> size
-        if above:
-            left = size + (above & -above).bit_length() - 1
-            at = free[left].pop()
-            if not free[left]:
-                open_ ^= 1 << left
-            bins[at].append(item)
-        else:
-            left, at = room, len(bins)
-            bins.append([item])
-        free[left - size].append(at)
-        open_ |= 1 << (left - size)
+    left = 0
+    for item, s in enumerate(size):
+        if s > left:
+            bins.append([])
+            left = room
+        bins[-1].append(item)
+        left -= s
     return bins
 
 
-def _exchange(a: list[int], b: list[int], size: Sequence[int], gap: int) -> tuple[int, list[int], list[int]]:
-    """The move or exchange that fills ``b`` most, up to ``gap``, from ``a``.
-
-    One piece moves, or is exchanged for one or two of the other side."""
-    best: tuple[int, list[int], list[int]] = (0, [], [])
-    pairs_a = [(size[x] + size[y], [x, y]) for i, x in enumerate(a) for y in a[:i]]
-    ones_b = [(size[y], [y]) for y in b]
-    pairs_b = [(size[x] + size[y], [x, y]) for i, x in enumerate(b) for y in b[:i]]
-    for x in a:
-        for s, out in [(0, []), *ones_b, *pairs_b]:
-            if best[0] < size[x] - s <= gap:
-                best = (size[x] - s, [x], out)
-                if best[0] == gap:
-                    return best
-    for s_a, pair in pairs_a:
-        for s, out in ones_b:
-            if best[0] < s_a - s <= gap:
-                best = (s_a - s, pair, out)
-                if best[0] == gap:
-                    return best
+class OpenPieces:
+    """The pieces of underfull bins, found by size."""
+
+    def __init__(self, size: Sequence[int], room: int):
+        self.size = size
+        self.of_size: list[set[int]] = [set() for _ in range(room + 1)]
+        self.sizes = 0  # bit s is set while a piece of size s is here
+
+    def add(self, items: Iterable[int]) -> None:
+        for i in items:
+            self.of_size[self.size[i]].add(i)
+            self.sizes |= 1 << self.size[i]
+
+    def drop(self, items: Iterable[int]) -> None:
+        for i in items:
+            same = self.of_size[self.size[i]]
+            same.discard(i)
+            if not same:
+                self.sizes &= ~(1 << self.size[i])
+
+    def largest(self, upto: int) -> int:
+        """The largest size here that is not above ``upto``; -1 if there is none."""
+        return (self.sizes & ((2 << upto) - 1)).bit_length() - 1
+
+
+def exchange(mine: Sequence[int], size: Sequence[int], gap: int, others: OpenPieces) -> tuple[int, int, tuple[int, ...]]:
+    """What fills a bin most, up to its ``gap``: the gain, the size of the piece
+    to take from another bin, and none, one or two pieces to give for it."""
+    singles = [(size[x], (x,)) for x in mine]
+    pairs = [(size[x] + size[y], (x, y)) for i, x in enumerate(mine) for y in mine[:i]]
+    best: tuple[int, int, tuple[int, ...]] = (0, 0, ())
+    for given, out in [(0, ()), *singles, *pairs]:
+        taken = others.largest(given + gap)
+        if taken - given > best[0]:
+            best = (taken - given, taken, out)
+            if best[0] == gap:
+                break
     return best
 
 
-def improve(bins: list[list[int]], size: Sequence[int], room: int, tries: int = 6) -> list[list[int]]:
-    """Fill bins from the emptiest ones while that could empty one.
+def improve(bins: list[list[int]], size: Sequence[int], room: int) -> list[list[int]]:
+    """Move and exchange pieces between underfull bins until some are empty.
 
-    Every step makes a bin fuller at the cost of an emptier one, which raises
-    the sum of squared fills; so the search ends.  ``tries`` is the number of
-    emptiest bins that a bin looks for pieces in."""
+    Bins are filled one after the other, those with the largest pieces first,
+    as these fit in the fewest places.  A bin that gets full raises the sum of
+    squared fills, whichever bins gave to it; a single step on the way there may
+    lower it.  The search is over when a pass empties no bin, or when fewer bins
+    could not hold the pieces."""
+    bins = [list(b) for b in bins]
     fill = [sum(size[i] for i in b) for b in bins]
-    spare = room * len(bins) - sum(fill)
-    better = True
-    while better and spare >= room:
-        better = False
-        under = sorted((i for i in range(len(bins)) if 0 < fill[i] < room), key=lambda i: fill[i])
-        lowest = 0
-        for to in reversed(under):
-            while lowest < len(under) and not bins[under[lowest]]:
-                lowest += 1
-            for at in under[lowest : lowest + tries]:
-                if fill[to] == room or fill[at] >= fill[to]:
+    home = {i: n for n, b in enumerate(bins) for i in b}
+    fewest = -(-sum(fill) // room)
+    used, before = len(bins), len(bins) + 1
+    while fewest < used < before:
+        before = used
+        under = [n for n, f in enumerate(fill) if 0 < f < room]
+        others = OpenPieces(size, room)
+        others.add(i for n in under for i in bins[n])
+        for to in sorted(under, key=lambda n: -max(size[i] for i in bins[n])):
+            others.drop(bins[to])
+            while 0 < fill[to] < room:
+                gain, taken, out = exchange(bins[to], size, room - fill[to], others)
+                if not gain:
                     break
-                gain, out, back = _exchange(bins[at], bins[to], size, room - fill[to])
-                if gain:
-                    bins[at] = [i for i in bins[at] if i not in out] + back
-                    bins[to] = [i for i in bins[to] if i not in back] + out
-                    fill[at] -= gain
-                    fill[to] += gain
-                    spare -= 0 if bins[at] else room
-                    better = True
+                piece = next(iter(others.of_size[taken]))
+                at = home[piece]
+                others.drop([piece])
+                others.add(out)
+                bins[at] = [i for i in bins[at] if i != piece] + list(out)
+                bins[to] = [i for i in bins[to] if i not in out] + [piece]
+                home |= {piece: to} | dict.fromkeys(out, at)
+                fill[at] -= gain
+                fill[to] += gain
+        used = sum(f > 0 for f in fill)
     return [b for b in bins if b]
 
 
@@ -207,7 +222,8 @@ def pack_pieces(
     A full piece is a sequence.  The others are dealt at random into blocks of
     about ``block_pieces``, each packed by one task; a block ends with at most
     a few sequences that are not full.  Repeated rows are packed as often as
-    they occur."""
+    they occur.  ``pieces`` must be a stored table, so that a repeated task
+    reads the same rows."""
     full = pieces.filter(F.col("length") >= length).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
@@ -219,9 +235,8 @@ def pack_pieces(
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         table = table.drop_columns(["_block"])
-        sizes = table.column("length").to_numpy()
-        size = sizes.tolist()
-        bins = improve(best_fit(sizes, length), size, length)
+        size = table.column("length").to_pylist()
+        bins = improve(in_turn(size, length), size, length)
         sequence, offset = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
         for number, items in enumerate(bins):
             at = 0
@@ -230,7 +245,8 @@ def pack_pieces(
                 at += size[i]
         return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    dealt = short.withColumn("_block", F.pmod(F.xxhash64(id_col, "piece", "ids_crc32"), F.lit(blocks)))
+    # By row and not by content, so that repeated rows spread over all blocks.
+    dealt = short.withColumn("_block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
     return full.unionByName(dealt.groupBy("_block").applyInArrow(pack, schema))
 
 

@@ -192,6 +192,32 @@ def test_packing_keeps_every_token_once(docs, tokenizer):
     assert len(sequences) <= 1.03 * sum(map(len, want.values())) / 128 + 1
 
 
+@pytest.mark.parametrize(
+    ("sizes", "bins"),
+    [
+        ([50, 60, 40, 50, 30, 70], 3),  # in turn: four
+        ([60, 50, 50, 20, 20], 2),  # one for one
+        ([60, 30, 10, 90, 10], 2),
+        ([51] * 6, 6),  # no two fit together
+        ([100, 100], 2),
+        ([], 0),
+    ],
+)
+def test_exchanges_empty_bins(sizes, bins):
+    packed = packing.improve(packing.in_turn(sizes, 100), sizes, 100)
+    assert sorted(i for b in packed for i in b) == list(range(len(sizes)))
+    assert all(sum(sizes[i] for i in b) <= 100 for b in packed) and len(packed) == bins
+
+
+def test_exchanges_come_near_the_fewest_bins():
+    sizes = np.clip(np.random.default_rng(5).lognormal(5, 1, 4000), 1, 1023).astype(int).tolist()
+    placed = packing.in_turn(sizes, 1024)
+    packed = packing.improve(placed, sizes, 1024)
+    squares = lambda bins: sum(sum(sizes[i] for i in b) ** 2 for b in bins)
+    assert len(packed) <= 1.002 * sum(sizes) / 1024 + 1 < 0.9 * len(placed)
+    assert squares(packed) > squares(placed)
+
+
 def test_token_counts_equal_the_encoding(docs, tokenizer):
     from tokenizers import Tokenizer
 
