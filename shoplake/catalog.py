@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import (
+    accounts,
     attributes,
     baskets,
     brands,
@@ -23,6 +24,7 @@ from shoplake.operators import (
     graph,
     history,
     models,
+    paths,
     prices,
     quality,
     reports,
@@ -523,3 +525,11 @@ def cart_reminders(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_dir(spark, "cart-reminders")
     reminders.write_cart_reminders(_arrivals(spark, source_dir), f"{root}/reminders", f"{root}/checkpoint")
     return reminders.read_cart_reminders(spark, f"{root}/reminders")
+
+
+def frequent_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return paths.frequent_paths(clean_shop_events(spark, source_dir))
+
+
+def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accounts.linked_accounts(clean_shop_events(spark, source_dir))

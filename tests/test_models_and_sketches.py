@@ -212,16 +212,41 @@ def test_approx_quantiles_within_rank_error(spark, sf_mid):
             assert first - 0.01 * n <= target <= last + 0.01 * n
 
 
-def test_events_after_a_purchase_change_no_feature(spark):
-    # Made-up sessions: a buys after one view, b only looks, c opens with a purchase.
+def test_sessions_are_judged_by_their_first_three_events(spark):
+    # Made-up sessions: a buys later, b never; c is short, d buys at once, e at an unknown time.
     schema = "user_session string, event_time timestamp, event_type string, product_id long, price double"
     at = lambda minute: datetime.datetime(2023, 11, 1, 10, minute, tzinfo=datetime.timezone.utc)
-    rows = [("a", at(0), "view", 1, 5.0), ("a", at(1), "purchase", 1, 5.0), ("b", at(0), "view", 2, 7.0),
-            ("c", at(0), "purchase", 3, 9.0), ("d", None, "view", 3, 9.0)]
-    later = [("a", at(2), "cart", 4, 1.0), ("c", at(3), "view", 4, 1.0), ("a", at(1), "view", 9, 2.0)]
+    look = lambda s, *minutes: [(s, at(m), "view", m, 5.0) for m in minutes]
+    rows = [
+        *look("a", 0, 1, 2), ("a", at(5), "purchase", 1, 5.0), *look("b", 0, 1), ("b", at(2), "cart", 1, 8.0),
+        *look("c", 0, 1), *look("d", 0, 2, 3), ("d", at(1), "purchase", 0, 5.0),
+        *look("e", 0, 1, 2), ("e", None, "purchase", 0, 5.0),
+    ]
+    later = [*look("a", 3, 9), *look("b", 7), ("b", at(8), "remove_from_cart", 1, 1.0), ("b", None, "view", 1, 5.0)]
     features = lambda r: sorted(
         models.session_features(spark.createDataFrame(r, schema)).select("user_session", "label", *models.FEATURES).collect()
     )
     found = features(rows)
-    assert [(r.user_session, r.label, r.early_events) for r in found] == [("a", 1, 1), ("b", 0, 1), ("c", 1, 0), ("d", 0, 0)]
+    assert [(r.user_session, r.label, r.early_views, r.early_carts, r.early_products) for r in found] == [
+        ("a", 1, 3, 0, 3), ("b", 0, 2, 1, 2)
+    ]
+    assert found[1].early_mean_price == 6.0 and found[1].early_span_seconds == 120
     assert features(rows + later) == found
+
+
+def test_recommendations_find_what_was_held_back(spark):
+    # Made-up shoppers of three tastes with ten products each; one product of each shopper is held back.
+    random, held, rows = np.random.default_rng(3), {}, []
+    for user in range(90):
+        liked = [10 * (user % 3) + int(p) for p in random.permutation(10)]
+        held[user] = liked[0]
+        rows += [(user, p, "purchase") for p in liked[1:3]] + [(user, p, "view") for p in liked[3:8]]
+    rows += [(90, p, "purchase") for p in range(12)]  # one who bought more than is recommended
+    events = spark.createDataFrame(rows, "user_id long, product_id long, event_type string")
+    recommended = collections.defaultdict(dict)
+    for r in models.als_recommendations(events).collect():
+        recommended[r.user_id][r.rank] = r.product_id
+    assert all(sorted(ranks) == list(range(1, 11)) for ranks in recommended.values()) and len(recommended) == 91
+    assert not {(u, p) for u, ranks in recommended.items() for p in ranks.values()} & {(u, p) for u, p, e in rows if e == "purchase"}
+    # A random choice of ten would find about a third.
+    assert np.mean([held[u] in recommended[u].values() for u in held]) > 0.9
