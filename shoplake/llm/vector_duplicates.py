@@ -28,26 +28,44 @@ def pivots(count: int, size: int) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def pivots_for(largest: int, per_pivot: int = 32, fewest: int = 64, most: int = 8192) -> int:
+    """How many pivots keep the lists of a label of ``largest`` vectors short: a
+    power of two.  Beyond ``most``, lists grow and are compared in more pieces."""
+    return min(most, max(fewest, 1 << (largest // per_pivot).bit_length()))
+
+
 def nearest_pivots(vectors: np.ndarray, count: int, nearest: int) -> np.ndarray:
     """The ``nearest`` pivots of every unit vector, nearest first."""
-    near = -(vectors @ pivots(count, vectors.shape[1]).T)
-    return np.argsort(near, axis=1, kind="stable")[:, :nearest]
+    found = np.zeros((len(vectors), nearest), np.int64)
+    rows = max(1, (1 << 22) // count)  # distances held at a time
+    for at in range(0, len(vectors), rows):
+        far = -(vectors[at : at + rows] @ pivots(count, vectors.shape[1]).T)
+        near = np.argpartition(far, nearest - 1, axis=1)[:, :nearest]
+        order = np.argsort(np.take_along_axis(far, near, 1), axis=1, kind="stable")
+        found[at : at + rows] = np.take_along_axis(near, order, 1)
+    return found
 
 
 def links_of_lists(
     pivot: int, left: np.ndarray, right: np.ndarray, near_left: np.ndarray, near_right: np.ndarray,
-    count: int, shared: int, min_cosine: float,
+    shared: int, min_cosine: float,
 ) -> np.ndarray:
     """Which rows of two pieces of one pivot's list are near-duplicates.
 
     A pair that meets in several lists counts in that of its lowest pivot."""
-    listed = near_left.shape[1] - shared + 1
-    hot = lambda near: (np.eye(count, dtype=np.float32)[near]).sum(1)
-    lists = lambda near: hot(np.sort(near, axis=1)[:, :listed])[:, :pivot]
-    enough = (hot(near_left) @ hot(near_right).T >= shared) & (lists(near_left) @ lists(near_right).T == 0)
-    a, b = np.nonzero(enough)
-    found = np.zeros(enough.shape, bool)
-    found[a, b] = np.einsum("ij,ij->i", left[a], right[b]) >= min_cosine
+    common = np.zeros((len(left), len(right)), np.int16)
+    met = np.zeros(common.shape, bool)
+    for l in near_left.T:
+        same = np.zeros(common.shape, bool)
+        for r in near_right.T:
+            same |= l[:, None] == r
+        common += same
+        met |= same & (l < pivot)[:, None]
+    a, b = np.nonzero((common >= shared) & ~met)
+    found = np.zeros(common.shape, bool)
+    for at in range(0, len(a), 1 << 14):
+        i, j = a[at : at + (1 << 14)], b[at : at + (1 << 14)]
+        found[i, j] = np.einsum("ij,ij->i", left[i], right[j]) >= min_cosine
     return found
 
 
@@ -70,17 +88,19 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     min_cosine: float = 0.93,
-    pivot_count: int = 64,
+    pivot_count: int | None = None,
     nearest: int = 8,
-    shared: int = 4,
-    piece: int = 256,
+    shared: int = 3,
+    piece: int = 512,
 ) -> DataFrame:
     """Returns id_col, n_links, component_id and kept for every row.
 
     Vectors of one label and length link when their cosine is at least
     ``min_cosine`` and they share ``shared`` of their ``nearest`` pivots out of
-    ``pivot_count``; the tests measure how many links that finds.  component_id
-    is the smallest id reachable by links; kept marks the vector of that id.
+    ``pivot_count``; the tests measure how many links that finds.  Unless it is
+    given, the number of pivots grows with the largest label, so that lists stay
+    short.  component_id is the smallest id reachable by links; kept marks the
+    vector of that id.  A row without an id links with nothing and has neither.
 
     A vector that is NULL, zero or not finite throughout links with nothing,
     nor does one with a NULL label.  Ids are whole numbers; rows that repeat an
@@ -95,6 +115,9 @@ def near_duplicate_vectors(
         & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
         & F.exists("vector", lambda x: x != 0)
     )
+    if pivot_count is None:
+        sizes = rows.filter("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("n"))
+        pivot_count = pivots_for(sizes.agg(F.max("n")).first()[0] or 0)
     fields = [StructField("near", ArrayType(IntegerType())), StructField("unit", ArrayType(DoubleType()))]
     described = StructType([*usable.schema.fields[:2], *fields])
 
@@ -137,7 +160,7 @@ def near_duplicate_vectors(
         near = table.column("near").combine_chunks().flatten().to_numpy().reshape(-1, nearest)
         unit = table.column("unit").combine_chunks().flatten().to_numpy().reshape(-1, size)
         l, r = own == first, own == second
-        found = links_of_lists(pivot, unit[l], unit[r], near[l], near[r], pivot_count, shared, min_cosine)
+        found = links_of_lists(pivot, unit[l], unit[r], near[l], near[r], shared, min_cosine)
         if first == second:
             found &= ids[l][:, None] != ids[r][None, :]
         counts = found.sum(1) if first == second else np.concatenate([found.sum(1), found.sum(0)])

@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shoplake.llm import (
@@ -174,6 +175,24 @@ def test_vectors_link_by_cosine_within_their_label(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(200, 207), 300])
 
 
+@pytest.mark.parametrize("count", [1500, 12000])
+def test_links_are_found_at_every_size(spark, count):
+    random_ = np.random.default_rng(count)
+    base = random_.standard_normal((count // 2, 48))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    # Every vector has a partner, at a cosine between 0.93 and 1.
+    moved = random_.standard_normal(base.shape)
+    moved -= (moved * base).sum(1, keepdims=True) * base
+    moved /= np.linalg.norm(moved, axis=1, keepdims=True)
+    cosine = random_.uniform(0.931, 1, (len(base), 1))
+    x = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * moved])
+    rows = pd.DataFrame({"vec_id": range(count), "embedding": list(x), "label": 1})
+    found = vector_duplicates.near_duplicate_vectors(spark.createDataFrame(rows)).toPandas()
+    assert vector_duplicates.pivots_for(count) == {1500: 64, 12000: 512}[count]
+    linked = found[found.n_links > 0]
+    assert (linked.component_id == linked.vec_id % (count // 2)).all() and len(linked) >= 0.95 * count
+
+
 def test_packing_keeps_every_token_once(docs, tokenizer):
     from tokenizers import Tokenizer
 
