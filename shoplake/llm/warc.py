@@ -14,11 +14,12 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.tables import stored
+from shoplake.llm.tables import by_bytes, stored
 
 WARC_DATE = "2024-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -120,10 +121,13 @@ def write_archives(
     url_col: str = "url",
     body_col: str = "html",
     min_revisit_bytes: int = 0,
-    records_per_file: int = 20_000,
+    archive_bytes: int = 1 << 26,
 ) -> None:
     """Write one record per row to archives below ``path``.
 
+    An archive ends with the record that brings it to ``archive_bytes``, so that
+    a reader can hold it, however long the pages are.
+
     Of rows with equal bodies of at least ``min_revisit_bytes``, the one with
     the smallest id is a response and the others revisit it.  A NULL body is
     empty.  A row with a NULL id is always a response."""
@@ -144,22 +148,23 @@ def write_archives(
     )
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256).to_pylist()
-                # Without the zero that ends each record: the writer puts it
-                # there as its line separator.
-                out = [record(r["id"], r["url"], r["body"].encode(), r["first"])[:-1] for r in batch]
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
+        written = 0
+        for batch in by_bytes(batches, 2):
+            # Without the zero that ends each record: the writer puts it
+            # there as its line separator.
+            out = [record(r["id"], r["url"], r["body"].encode(), r["first"])[:-1] for r in batch.to_pylist()]
+            upto = written + np.cumsum([0, *(len(r) + 1 for r in out)])
+            written = int(upto[-1])
+            archive = pa.array(upto[:-1] // archive_bytes, pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), archive], names=["record", "archive"])
 
     (
         # By body too: rows that repeat an id may differ in it.
         rows.withColumn("digest", F.sha1("body")).join(revisits, ["id", "digest"], "left")
         .select(F.col("id").cast("string").alias("id"), "url", "body", "first")
-        .mapInArrow(compress, "record binary")
-        .select(F.col("record").cast("string"))
-        .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file)
-        .text(path)
+        .mapInArrow(compress, "record binary, archive long")
+        .select(F.col("record").cast("string"), "archive")
+        .write.option("lineSep", "\0").partitionBy("archive").text(path)
     )
 
 
@@ -174,13 +179,15 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         for batch in batches:
             for content in batch.column(0):
                 rows: list[dict] = []
+                held = 0
                 for data in members(memoryview(content.as_buffer())):
                     rows.append(parse(data))
                     if not payloads:
                         rows[-1]["payload"] = None
-                    if len(rows) == 256:
+                    held += len(rows[-1]["payload"] or b"")
+                    if len(rows) == 256 or held > 1 << 22:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow)
-                        rows = []
+                        rows, held = [], 0
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 

@@ -325,6 +325,19 @@ def test_archives_read_back(spark, tmp_path):
         assert r.payload == (data if of == i else None)
 
 
+def test_archives_are_bounded_by_bytes(spark, tmp_path):
+    noise = random.Random(8)
+    pages = [(i, "u", noise.randbytes(2000).hex()) for i in range(300)]
+    schema = "page_id long, url string, html string"
+    warc.write_archives(spark.createDataFrame(pages, schema).coalesce(1), str(tmp_path / "a"), archive_bytes=50_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "a").rglob("part-*")]
+    assert len(sizes) > 10 and max(sizes) < 54_000
+    found = warc.read_archives(spark, str(tmp_path / "a")).collect()
+    assert sorted((int(r.page_id), r.payload.decode()) for r in found) == [(i, body) for i, _, body in pages]
+    warc.write_archives(spark.createDataFrame([], schema), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_pages_that_share_an_id_keep_their_own_bodies(spark, tmp_path):
     pages = [(1, "u", "<p>same</p>"), (2, "u", "<p>same</p>"), (2, "u", "<p>other</p>")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
