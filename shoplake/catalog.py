@@ -533,3 +533,7 @@ def frequent_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounts.linked_accounts(clean_shop_events(spark, source_dir))
+
+
+def buyer_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasts.buyer_spend_forecast(clean_shop_event_keys(spark, source_dir))

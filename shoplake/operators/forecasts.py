@@ -1,10 +1,13 @@
-"""Forecasts of daily revenue.
+"""Forecasts of daily revenue and of what each buyer will spend.
 
 Revenue is summed per category and day in Spark; what is left is one short
 series per category, which a regression continues: a level, a trend and a
 weekday pattern.  Trend and pattern are held near zero as long as the noise of
 the series could explain them, so sparse categories get their mean and busy
 ones their season.
+
+A buyer's spend next month follows from what they did in the last one, in the
+way in which last month's spend followed from the month before.
 """
 
 from __future__ import annotations
@@ -13,15 +16,24 @@ import datetime
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import measures as M
 from shoplake.operators.cleaning import CLEAN_EVENTS_CTE
-from shoplake.schema import PURCHASE
+from shoplake.schema import CART, PURCHASE, VIEW
+from shoplake.sources.workspace import shared_root
 
 AS_OF = datetime.date(2023, 12, 18)
 HORIZON_DAYS = 14
+SPEND_AS_OF = datetime.date(2023, 12, 1)
+SPEND_DAYS = 31
+#: What a month tells about a buyer; each count is used as it is and as its logarithm.
+ACTIVITY = {"views": VIEW, "carts": CART, "purchases": PURCHASE}
+#: How far :func:`buyer_spend_forecast` holds its weights near zero.
+SPEND_PENALTY = 0.1
 #: How far trend (per four weeks) and weekdays usually move revenue, as a share of its level.
 USUAL_EFFECT = 0.2
 
@@ -87,7 +99,57 @@ def category_revenue_forecast(
     )
 
 
+def buyer_spend_forecast(clean: DataFrame, as_of: datetime.date = SPEND_AS_OF, days: int = SPEND_DAYS) -> DataFrame:
+    """Forecast and actual spend, for ``days`` days from ``as_of`` on, of every
+    user who bought before.
+
+    A regression learns how the spend of the last ``days`` days followed from
+    the views, carts and purchases of as many days before.  It sees earlier rows
+    only.  Without buyers that early, each is expected to spend what they spent
+    in the last ``days`` days."""
+    shared_root(clean.sparkSession)
+    ago = F.date_diff(F.lit(as_of), "event_date")
+    within = lambda first: ago.between(first, first + days - 1)
+    counts = [
+        F.count_if(within(first) & (F.col("event_type") == F.lit(kind))).cast("double").alias(f"{name}_{when}")
+        for when, first in [("last", 1), ("before", 1 + days)] for name, kind in ACTIVITY.items()
+    ]
+    bought = F.col("event_type") == F.lit(PURCHASE)
+    users = (
+        clean.filter(F.col("event_date") < F.date_add(F.lit(as_of), days)).groupBy("user_id")
+        .agg(
+            F.max(F.when(bought, ago)).alias("_first_purchase"),
+            M.round_money(M.money_sum_where(bought & within(1 - days))).alias("actual_spend"),
+            M.round_money(M.money_sum_where(bought & within(1))).alias("last_spend"),
+            *counts,
+        )
+        .filter("_first_purchase > 0").checkpoint()
+    )
+    inputs = lambda when: [f(F.col(f"{name}_{when}")) for name in ACTIVITY for f in (lambda c: c, F.log1p)]
+    names = [f"x{i}" for i in range(2 * len(ACTIVITY))]
+    known = users.filter(F.col("_first_purchase") > days).select(
+        "last_spend", *(x.alias(name) for x, name in zip(inputs("before"), names, strict=True))
+    )
+    forecast = F.col("last_spend")
+    if not known.isEmpty():
+        line = LinearRegression(labelCol="last_spend", regParam=SPEND_PENALTY, solver="normal").fit(
+            VectorAssembler(inputCols=names, outputCol="features").transform(known)
+        )
+        forecast = F.lit(float(line.intercept))
+        for weight, x in zip(line.coefficients, inputs("last"), strict=True):
+            forecast += F.lit(float(weight)) * x
+    return users.select("user_id", "actual_spend", F.round(F.greatest(forecast, F.lit(0.0)), 2).alias("forecast_spend"))
+
+
 # DuckDB reference for tests: all columns but the forecast itself.
+BUYER_SPEND_ACTUALS_SQL = CLEAN_EVENTS_CTE + f"""
+SELECT user_id, coalesce(CAST(round(sum(CAST(price AS DECIMAL(30, 9))) FILTER (
+           WHERE event_date BETWEEN DATE '{SPEND_AS_OF}' AND DATE '{SPEND_AS_OF}' + {SPEND_DAYS - 1}
+       ), 2) AS DOUBLE), 0) AS actual_spend
+FROM clean_events WHERE event_type = 'purchase'
+GROUP BY user_id HAVING min(event_date) < DATE '{SPEND_AS_OF}'
+"""
+
 CATEGORY_REVENUE_ACTUALS_SQL = CLEAN_EVENTS_CTE + f"""
 , sold AS (
     SELECT split_part(category_code, '.', 1) AS level1, event_date, price FROM clean_events

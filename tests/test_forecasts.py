@@ -40,3 +40,30 @@ def test_planted_season_and_trend_are_continued(noise):
     found = forecasts.continue_series(series[:84], 0, 14)
     assert np.abs(found - series[84:]).mean() < 2 + 2 * noise
     assert (forecasts.continue_series(np.array([7.0]), 3, 2) >= 0).all()
+
+
+def test_actual_spend_matches_reference_sql(spark, sf_mid):
+    found = catalog.buyer_spend_forecast(spark, sf_mid)
+    assert found.columns == ["user_id", "actual_spend", "forecast_spend"]
+    assert_matches_sql(found.drop("forecast_spend"), forecasts.BUYER_SPEND_ACTUALS_SQL, sf_mid)
+
+
+def test_spend_forecast_beats_the_mean_and_ignores_later_rows(spark, sf_mid):
+    clean = clean_events(tables.shop_events(spark, sf_mid)).cache()
+    rows = forecasts.buyer_spend_forecast(clean).collect()
+    mean = np.mean([r.actual_spend for r in rows])
+    error = lambda guess: sum((guess(r) - r.actual_spend) ** 2 for r in rows)
+    assert error(lambda r: r.forecast_spend) < 0.97 * error(lambda r: mean)
+    assert min(r.forecast_spend for r in rows) >= 0
+    past = forecasts.buyer_spend_forecast(clean.filter(clean.event_date < forecasts.SPEND_AS_OF)).collect()
+    assert {r.user_id: r.forecast_spend for r in past} == pytest.approx({r.user_id: r.forecast_spend for r in rows}, abs=0.011)
+
+
+def test_spend_of_buyers_without_an_earlier_month(spark):
+    rows = [(1, "purchase", -3, 20.0), (1, "purchase", 2, 5.5), (2, "purchase", -40, 9.0), (3, "view", -2, 9.0), (4, "purchase", 0, 9.0)]
+    events = lambda r: spark.createDataFrame(r, "user_id long, event_type string, d int, price double").selectExpr(
+        "*", f"date_add(date'{forecasts.SPEND_AS_OF}', d) AS event_date"
+    )
+    assert [tuple(r) for r in forecasts.buyer_spend_forecast(events(rows[:2])).collect()] == [(1, 5.5, 20.0)]
+    assert {r.user_id for r in forecasts.buyer_spend_forecast(events(rows)).collect()} == {1, 2}
+    assert forecasts.buyer_spend_forecast(events(rows[3:])).collect() == []
