@@ -115,6 +115,23 @@ def test_watermarked_windows_are_final_and_bounded(spark, sf_small, pieces):
     assert got and all(0 < n <= exact[w] for w, n in got.items())
 
 
+def test_a_row_after_its_window_closed_is_dropped(spark):
+    # Made-up deliveries: hours of views, one micro-batch per list.
+    root = new_work_dir(spark, "test-late-windows")
+    hours = [[10.1, 10.2, 15.5], [14.1], [10.3], [20.0]]
+    for number, delivered in enumerate(hours):
+        rows = [(datetime.datetime(2024, 1, 1) + datetime.timedelta(hours=h), i) for i, h in enumerate(delivered)]
+        values = {"event_time": "at", "arrival_time": "at", "event_type": "'view'", "price": "1", "brand": "'x'"}
+        frame = spark.createDataFrame(rows, "at timestamp, n long").select(
+            *(F.expr(values.get(f.name, "'1'")).cast(f.dataType).alias(f.name) for f in ARRIVAL_SCHEMA)
+        )
+        frame.coalesce(1).write.parquet(f"{root}/landing/{number}")
+    windows.write_watermarked_hourly_counts(_stream(spark, f"{root}/landing"), f"{root}/windows", f"{root}/ck")
+    found = windows.read_window_counts(spark, f"{root}/windows").orderBy("window_start").collect()
+    # The hour from 10 closes after 15:30, before its last row comes; that from 14 does not, and that from 20 is still open.
+    assert [(r.window_start.hour, r.event_count) for r in found] == [(10, 2), (14, 1), (15, 1)]
+
+
 def test_arrival_lag_stats(spark, sf_small):
     assert_matches_sql(
         arrivals.arrival_lag_stats(tables.event_arrivals(spark, sf_small)),
