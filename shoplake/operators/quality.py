@@ -8,6 +8,8 @@ collecting a key's copies in one place.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,10 +126,17 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     Only rows that pass cleaning's filters count.  ``conflicting`` is true
     when the copies differ in price, session, brand, category code or
     category id, NULL equal to NULL.
+
+    Distinct counts copy every row once per count, so single rows are left out
+    first, by the number of rows of each key.
     """
     payload = F.struct("price", "user_session", "brand", "category_code", "category_id")
+    valid = raw.filter(is_valid_row())
+    repeated = valid.groupBy(*EVENT_KEY).agg(F.count("*").alias("_rows")).filter(F.col("_rows") >= 2)
+    repeated = repeated.select(*[F.col(k).alias(f"_k_{k}") for k in EVENT_KEY])
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in EVENT_KEY])
     return (
-        raw.filter(is_valid_row())
+        valid.join(repeated, same_key, "left_semi")
         .groupBy(*EVENT_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -135,7 +144,6 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
             F.count_distinct("user_session").alias("distinct_sessions"),
             (F.count_distinct(payload) > 1).alias("conflicting"),
         )
-        .filter(F.col("row_count") >= 2)
     )
 
 

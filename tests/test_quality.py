@@ -47,3 +47,16 @@ def test_empty_input_gives_zero_rows(spark, sf_small):
     profile = quality.null_profile(raw).collect()
     assert len(profile) == 10 and all(r.null_count == 0 and r.null_pct is None for r in profile)
     assert {r.row_count for r in quality.table_profile(raw).collect()} == {0}
+
+
+def test_only_repeated_keys_reach_the_distinct_counts(spark):
+    schema = "user_id long, product_id long, event_time timestamp, event_type string, price double, " \
+             "user_session string, brand string, category_code string, category_id long"
+    single = [(u, 1, None, "view", 1.0, "s", None, None, 1) for u in range(10, 500)]
+    copies = [(1, 1, None, "view", 1.0, None, "b", None, 1), (1, 1, None, "view", 2.0, "s", "b", None, 1)]
+    same = [(2, 1, None, "cart", 1.0, None, None, None, None)] * 3
+    result = quality.duplicate_conflicts(spark.createDataFrame(single + copies + same, schema))
+    assert sorted(tuple(r) for r in result.select("user_id", "row_count", "distinct_prices", "distinct_sessions",
+                                                  "conflicting").collect()) == [(1, 2, 2, 1, True), (2, 3, 1, 0, False)]
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.split("Expand")[1]
