@@ -40,7 +40,9 @@ def order_key(*cols: str, nulls_last: bool = True) -> Column:
 
 
 def _prepared(df: DataFrame, order: Column, bucket: Column) -> DataFrame:
-    return df.withColumns({_B: bucket, _O: order})
+    # The later join on the bucket drops NULL buckets.  Said here, it is said for
+    # both its sides, so that Spark finds them equal and shuffles ``df`` once.
+    return df.withColumns({_B: bucket, _O: order}).filter(F.col(_B).isNotNull())
 
 
 def with_previous(

@@ -53,3 +53,16 @@ def test_one_row_figures_scan_once(spark, sf_small, name):
 
 def test_top_brands_is_a_top_k(spark, sf_small):
     assert "TakeOrderedAndProject" in plan_of(catalog.top_brands(spark, sf_small))
+
+
+@pytest.mark.parametrize("name", ["product_transitions", "product_attribute_history"])
+def test_previous_rows_shuffle_the_events_once(spark, sf_small, name):
+    df = getattr(catalog, name)(spark, sf_small)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
+
+
+def test_session_queries_shuffle_no_attributes(spark, sf_small):
+    for query in (catalog.session_summary, catalog.product_transitions):
+        assert "category_code" not in plan_of(query(spark, sf_small))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake import catalog
 from shoplake.operators import cleaning, quality
@@ -32,6 +33,13 @@ def test_clean_is_idempotent(spark, sf_small):
     assert again.exceptAll(clean).count() == 0
 
 
+def test_narrow_clean_rows_keep_the_survivors_session(spark, sf_small):
+    raw = tables.shop_events(spark, sf_small)
+    narrow = cleaning.clean_event_sessions(raw.unionByName(raw.withColumn("user_session", F.reverse("user_session"))))
+    full = cleaning.clean_events(raw.unionByName(raw.withColumn("user_session", F.reverse("user_session"))))
+    assert narrow.exceptAll(full.select(*narrow.columns)).count() == 0 and narrow.count() == full.count()
+
+
 def test_reasons_add_up_to_audit(spark, sf_small):
     raw = tables.shop_events(spark, sf_small)
     audit = quality.cleaning_audit(raw).first()
