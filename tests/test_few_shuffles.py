@@ -61,3 +61,8 @@ def test_cleaning_moves_only_copies(spark, raw):
 def test_cleaning_when_every_row_has_copies(raw):
     twice = raw.unionByName(raw)
     assert rows_of_spark(cleaning.clean_stored_events(twice)) == rows_of_spark(cleaning.clean_events(raw))
+
+
+def test_builds_deal_out_no_rows(spark, raw, dealt):
+    layers.build_layers(spark, raw, new_work_dir(spark, "test-build"))
+    assert sum(dealt) == 0
