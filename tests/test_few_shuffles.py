@@ -66,3 +66,8 @@ def test_cleaning_when_every_row_has_copies(raw):
 def test_builds_deal_out_no_rows(spark, raw, dealt):
     layers.build_layers(spark, raw, new_work_dir(spark, "test-build"))
     assert sum(dealt) == 0
+
+
+def test_stored_summaries_deal_out_no_rows(spark, sf_small, dealt):
+    catalog.build_summaries(spark, sf_small).collect()
+    assert sum(dealt) == 0
