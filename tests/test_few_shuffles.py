@@ -71,3 +71,8 @@ def test_builds_deal_out_no_rows(spark, raw, dealt):
 def test_stored_summaries_deal_out_no_rows(spark, sf_small, dealt):
     catalog.build_summaries(spark, sf_small).collect()
     assert sum(dealt) == 0
+
+
+def test_stored_checks_deal_out_no_rows(spark, sf_small, dealt):
+    assert catalog.layer_consistency_check(spark, sf_small).filter("passed").count() == 10
+    assert sum(dealt) == 0
