@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from shoplake.operators import cleaning, summaries
 from shoplake.operators.cleaning import clean_events_cte
-from shoplake.schema import CLEAN_COLUMNS, EVENT_COLUMNS, EVENT_KEY, MONTH_PARTITION
+from shoplake.operators.key_bits import rows_without_keys
+from shoplake.schema import EVENT_COLUMNS, EVENT_KEY, MONTH_PARTITION
 from shoplake.sources import storage
 from shoplake.sources.feed import PARSED_FEED_CTE
 from shoplake.sources.workspace import path_exists, table_complete
@@ -95,25 +96,21 @@ def merge_clean_rows(spark: SparkSession, incoming: DataFrame, table: str, stagi
     """Like :func:`merge_into_clean`, for rows that are clean already."""
     if table_complete(spark, staging):
         # An earlier attempt of this merge stopped while it replaced months.
-        storage.replace_partitions(storage.partitioned_scan(spark, staging), table)
+        storage.replace_partitions(storage.partitioned_scan(spark, staging), table, regroup=False)
         return
     incoming = incoming.persist()
     try:
         months = [tuple(r) for r in incoming.select(*MONTH_PARTITION).distinct().collect()]
         if not months:
             return
-        rows = incoming
+        rows = storage.regrouped(incoming, MONTH_PARTITION)
         if path_exists(spark, table):
             stored = storage.partitioned_scan(spark, table).filter(storage.months_predicate(months))
-            keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in EVENT_KEY])
-            match = None
-            for k in EVENT_KEY:
-                c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-                match = c if match is None else match & c
-            kept = stored.join(keys, match, "left_anti")
-            rows = incoming.unionByName(kept.select(*CLEAN_COLUMNS))
-        storage.partitioned_sink(rows, staging)
-        storage.replace_partitions(storage.partitioned_scan(spark, staging), table)
+            untouched, others = rows_without_keys(stored, incoming.select(*EVENT_KEY), EVENT_KEY)
+            # Stored rows lie together by month already.
+            rows = storage.regrouped(incoming.unionByName(others), MONTH_PARTITION).unionByName(untouched)
+        storage.partitioned_sink(rows, staging, regroup=False)
+        storage.replace_partitions(storage.partitioned_scan(spark, staging), table, regroup=False)
     finally:
         incoming.unpersist()
 

@@ -63,6 +63,14 @@ def test_cleaning_when_every_row_has_copies(raw):
     assert rows_of_spark(cleaning.clean_stored_events(twice)) == rows_of_spark(cleaning.clean_events(raw))
 
 
+def test_rows_with_and_without_keys(spark):
+    df = spark.createDataFrame([(1, None), (1, 2), (None, None), (3, 4), (3, 4)], "a int, b int")
+    keys = spark.createDataFrame([(1, None), (3, 4), (3, 4), (9, 9)], "a int, b int")
+    assert rows_of_spark(rows_with_keys(df, keys, ["a", "b"])) == rows_of_spark(df.filter("b = 4 or a = 1 and b is null"))
+    stay, moved = rows_without_keys(df, keys, ["a", "b"])
+    assert rows_of_spark(stay.unionByName(moved)) == rows_of_spark(df.filter("b = 2 or a is null"))
+
+
 def test_builds_deal_out_no_rows(spark, raw, dealt):
     layers.build_layers(spark, raw, new_work_dir(spark, "test-build"))
     assert sum(dealt) == 0
@@ -76,3 +84,14 @@ def test_stored_summaries_deal_out_no_rows(spark, sf_small, dealt):
 def test_stored_checks_deal_out_no_rows(spark, sf_small, dealt):
     assert catalog.layer_consistency_check(spark, sf_small).filter("passed").count() == 10
     assert sum(dealt) == 0
+
+
+def test_a_merge_deals_out_new_rows_only(spark, raw, dealt):
+    table = new_work_dir(spark, "test-merge") + "/clean"
+    layers.write_clean(spark, raw, table)
+    incoming = spark.createDataFrame([event(3, 9.0), event(900)], RAW_SCHEMA)
+    expected = rows_of_spark(cleaning.clean_events(raw.filter("not (user_id = 1 and product_id = 3)").select(
+        *RAW_SCHEMA.names).unionByName(incoming)))
+    incremental.merge_into_clean(spark, incoming, table, new_work_dir(spark, "test-merge-staging"))
+    assert rows_of_spark(storage.partitioned_scan(spark, table)) == expected
+    assert 2 <= sum(dealt) <= 10
