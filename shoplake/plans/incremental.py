@@ -66,7 +66,7 @@ def _replace_months(fresh: DataFrame, table: str, months: Iterable[Month], schem
     it has no rows.  The rows of each month are counted while it is written."""
     seen = Observation(f"months_{uuid.uuid4().hex}")
     counts = [F.count_if(storage.months_predicate([m])).alias(f"m{i}") for i, m in enumerate(months)]
-    storage.replace_partitions(fresh.observe(seen, *counts), table)
+    storage.replace_partitions(fresh.observe(seen, *counts), table, regroup=False)
     empty = [m for i, m in enumerate(months) if not seen.get[f"m{i}"]]
     if empty:
         _clear_months(fresh.sparkSession, table, empty, schema)
@@ -79,7 +79,7 @@ def reload_months(spark: SparkSession, raw: DataFrame, table: str, months: Itera
     months = sorted(set(months))
     if not months:
         return
-    fresh = cleaning.clean_events(raw.filter(_in_months(months)))
+    fresh = cleaning.clean_stored_events(raw.filter(_in_months(months)))
     _replace_months(fresh, table, months, storage.CLEAN_SCHEMA)
 
 

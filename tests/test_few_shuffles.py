@@ -86,6 +86,14 @@ def test_stored_checks_deal_out_no_rows(spark, sf_small, dealt):
     assert sum(dealt) == 0
 
 
+def test_month_reloads_deal_out_no_rows(spark, raw, dealt):
+    table = new_work_dir(spark, "test-reload") + "/clean"
+    layers.write_clean(spark, raw.filter("event_time < '2023-11-01' or event_time is null"), table)
+    incremental.reload_months(spark, raw, table, [(2023, 11)])
+    assert rows_of_spark(storage.partitioned_scan(spark, table)) == rows_of_spark(cleaning.clean_events(raw))
+    assert sum(dealt) == 0
+
+
 def test_a_merge_deals_out_new_rows_only(spark, raw, dealt):
     table = new_work_dir(spark, "test-merge") + "/clean"
     layers.write_clean(spark, raw, table)
