@@ -164,7 +164,7 @@ def _remove_rows(
         return table.join(F.broadcast(touched), same, "left_semi").join(accounts, "user_id", "left_anti")
 
     rows = _staged(spark, f"{staging}/rows", left).select(*schema.names)
-    storage.replace_partitions(rows, path, by=by)
+    storage.replace_partitions(rows, path, by=by, regroup=False)  # staged in the order of the table's files
     for v in set(values) - {tuple(r) for r in rows.select(*by).distinct().collect()}:
         storage.clear_partition(spark, path, dict(zip(by, v, strict=True)), schema)
     return values

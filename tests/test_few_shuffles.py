@@ -103,3 +103,11 @@ def test_a_merge_deals_out_new_rows_only(spark, raw, dealt):
     incremental.merge_into_clean(spark, incoming, table, new_work_dir(spark, "test-merge-staging"))
     assert rows_of_spark(storage.partitioned_scan(spark, table)) == expected
     assert 2 <= sum(dealt) <= 10
+
+
+def test_a_removal_deals_out_no_rows(spark, raw, dealt):
+    root = new_work_dir(spark, "test-purge")
+    layers.build_layers(spark, raw, root)
+    accounts = spark.createDataFrame([(1,), (7,)], "user_id long")
+    maintenance.purge_accounts(spark, root, accounts, new_work_dir(spark, "test-purge-staging"))
+    assert sum(dealt) == 0
