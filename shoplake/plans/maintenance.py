@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.functions.calendar import utc_date
 from shoplake.operators import cleaning, customers, summaries
+from shoplake.operators.key_bits import rows_with_keys, rows_without_keys
 from shoplake.plans import incremental, layers
 from shoplake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EVENT_COLUMNS, EVENT_KEY, MONTH_PARTITION, RAW_SCHEMA
 from shoplake.sources import feed, storage
@@ -209,18 +210,12 @@ SUMMARY_KEYS = {
 }
 
 
-def _same(left: DataFrame, right: DataFrame, columns: Iterable[str]) -> F.Column:
-    """Join condition on equal columns; NULL equals NULL."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def _changed_events(spark: SparkSession, incoming: DataFrame, clean: str) -> DataFrame:
     """The clean rows that a merge of ``incoming`` removes from the stored table
     (change -1) and those it adds (1); rows it replaces by equal ones are neither."""
     months = [tuple(r) for r in incoming.select(*MONTH_PARTITION).distinct().collect()]  # one row per month
     stored = storage.partitioned_scan(spark, clean).filter(storage.months_predicate(months))
-    replaced = stored.join(incoming, _same(stored, incoming, EVENT_KEY), "left_semi")
-    return _net_changes(replaced, incoming)
+    return _net_changes(rows_with_keys(stored, incoming, EVENT_KEY), incoming)
 
 
 def _net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -241,7 +236,7 @@ def apply_corrections(spark: SparkSession, root: str, incoming_raw: DataFrame, s
     Returns per summary table its signed change rows: -1 for a row that went, 1
     for one that came."""
     path = layers.table_location(root, *layers.CLEAN_TABLE)
-    incoming = cleaning.clean_events(incoming_raw)
+    incoming = _staged(spark, f"{staging}/incoming", lambda: cleaning.clean_events(incoming_raw))
     events = _staged(spark, f"{staging}/events", lambda: _changed_events(spark, incoming, path))
     incremental.merge_clean_rows(spark, events.filter("change = 1").select(*CLEAN_COLUMNS), path, f"{staging}/clean")
     clean = storage.partitioned_scan(spark, path).filter(
@@ -254,15 +249,15 @@ def apply_corrections(spark: SparkSession, root: str, incoming_raw: DataFrame, s
 
         def changed(table: str = table, name: str = name, keys: tuple = keys, groups: DataFrame = groups) -> DataFrame:
             stored = storage.parquet_scan(spark, table)
-            fresh = layers.SUMMARY_BUILDERS[name](clean.join(groups, _same(clean, groups, keys), "left_semi"))
-            return _net_changes(stored.join(groups, _same(stored, groups, keys), "left_semi"), fresh)
+            fresh = layers.SUMMARY_BUILDERS[name](rows_with_keys(clean, groups, keys))
+            return _net_changes(rows_with_keys(stored, groups, keys), fresh)
 
         changes[name] = _staged(spark, f"{staging}/{name}-changes", changed)
 
         def corrected(table: str = table, keys: tuple = keys, rows: DataFrame = changes[name]) -> DataFrame:
             stored, gone = storage.parquet_scan(spark, table), rows.filter("change = -1")
-            left = stored.join(gone, _same(stored, gone, keys), "left_anti")
-            return left.unionByName(rows.filter("change = 1").select(*stored.columns))
+            untouched, others = rows_without_keys(stored, gone, keys)
+            return untouched.unionByName(others).unionByName(rows.filter("change = 1").select(*stored.columns))
 
         storage.parquet_sink(_staged(spark, f"{staging}/{name}", corrected), table)
     _update_reports(spark, root)

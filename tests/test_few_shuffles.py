@@ -111,3 +111,12 @@ def test_a_removal_deals_out_no_rows(spark, raw, dealt):
     accounts = spark.createDataFrame([(1,), (7,)], "user_id long")
     maintenance.purge_accounts(spark, root, accounts, new_work_dir(spark, "test-purge-staging"))
     assert sum(dealt) == 0
+
+
+def test_corrections_deal_out_new_rows_only(spark, raw, dealt):
+    root = new_work_dir(spark, "test-corrections")
+    layers.build_layers(spark, raw, root)
+    incoming = spark.createDataFrame([event(3, 9.0), event(900)], RAW_SCHEMA)
+    changes = maintenance.apply_corrections(spark, root, incoming, new_work_dir(spark, "test-corrections-staging"))
+    assert changes["product_daily_sales"].filter("change = 1").count() == 2
+    assert sum(dealt) <= 10
