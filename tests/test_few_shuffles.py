@@ -71,6 +71,11 @@ def test_rows_with_and_without_keys(spark):
     assert rows_of_spark(stay.unionByName(moved)) == rows_of_spark(df.filter("b = 2 or a is null"))
 
 
+def test_stored_events_are_cleaned_in_place(spark, sf_small):
+    for query in (catalog.price_elasticity, catalog.session_summary):
+        assert "_bits" in query(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_builds_deal_out_no_rows(spark, raw, dealt):
     layers.build_layers(spark, raw, new_work_dir(spark, "test-build"))
     assert sum(dealt) == 0
