@@ -126,8 +126,10 @@ def ordered_product_funnel(clean: DataFrame) -> DataFrame:
 
 def cart_abandonment(clean: DataFrame) -> DataFrame:
     """Per (user, product) with a timed cart: whether a purchase or a removal
-    happened at or after the last cart; abandoned when neither did."""
-    pairs = _first_times(clean).filter(F.col("cart_count") > 0)
+    happened at or after the last cart; abandoned when neither did.  Views, most
+    of the events, don't matter."""
+    later = clean.filter(F.col("event_type").isin(CART, PURCHASE, REMOVE))
+    pairs = _first_times(later).filter(F.col("cart_count") > 0)
     bought = F.coalesce(F.col("last_purchase") >= F.col("last_cart"), F.lit(False))
     removed = F.coalesce(F.col("last_removal") >= F.col("last_cart"), F.lit(False))
     return pairs.select(

@@ -125,3 +125,10 @@ def test_corrections_deal_out_new_rows_only(spark, raw, dealt):
     changes = maintenance.apply_corrections(spark, root, incoming, new_work_dir(spark, "test-corrections-staging"))
     assert changes["product_daily_sales"].filter("change = 1").count() == 2
     assert sum(dealt) <= 10
+
+
+def test_abandoned_carts_need_no_views(spark, sf_small):
+    assert "In(event_type, [cart,purchase,remove_from_cart])" in plan_of(catalog.cart_abandonment(spark, sf_small))
+    clean = catalog.clean_shop_event_keys(spark, sf_small)
+    assert funnels.cart_abandonment(clean).count() == clean.filter(
+        "event_type = 'cart' and event_time is not null").select("user_id", "product_id").distinct().count()
