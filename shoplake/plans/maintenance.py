@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -134,12 +134,9 @@ def refresh_warehouse(
 
     storage.parquet_sink(_staged(spark, f"{staging}/quarantine", failed), quarantine)
 
-    sources = [cleaning.clean_events(df).withColumn("_turn", F.lit(i)) for i, df in enumerate((landed, streamed))]
-    first = Window.partitionBy(*EVENT_KEY).orderBy("_turn")
-    incoming = (
-        sources[0].unionByName(sources[1]).withColumn("_rank", F.row_number().over(first))
-        .filter("_rank = 1").select(*CLEAN_COLUMNS)
-    )
+    delivered = cleaning.clean_events(landed)
+    single, others = rows_without_keys(cleaning.clean_stored_events(streamed), delivered, EVENT_KEY)
+    incoming = delivered.unionByName(single).unionByName(others)
     clean = layers.table_location(root, *layers.CLEAN_TABLE)
     incremental.merge_clean_rows(spark, incoming, clean, f"{staging}/clean")
     _update_summaries(spark, root, _months_of(spark, f"{staging}/clean"), staging)

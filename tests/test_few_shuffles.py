@@ -12,7 +12,7 @@ from shoplake import catalog
 from shoplake.operators import cleaning, funnels
 from shoplake.operators.key_bits import rows_with_keys, rows_without_keys
 from shoplake.plans import incremental, layers, maintenance
-from shoplake.schema import RAW_SCHEMA
+from shoplake.schema import ARRIVAL_SCHEMA, RAW_SCHEMA
 from shoplake.sources import storage
 from shoplake.sources.workspace import new_work_dir
 from tests.compare import rows_of_spark
@@ -127,6 +127,17 @@ def test_corrections_deal_out_new_rows_only(spark, raw, dealt):
     assert sum(dealt) <= 10
 
 
+def test_a_refresh_deals_out_new_rows_only(spark, raw, dealt):
+    root = new_work_dir(spark, "test-refresh")
+    layers.build_layers(spark, raw, root)
+    arrivals = spark.createDataFrame([(i, START, *event(i, 9.0)) for i in (3, 900)], ARRIVAL_SCHEMA)
+    lines = spark.createDataFrame([("new.csv", 1, ",".join(RAW_SCHEMA.names))], "file_name string, line_no long, line string")
+    maintenance.refresh_warehouse(spark, root, arrivals, lines, new_work_dir(spark, "test-refresh-staging"))
+    clean = storage.partitioned_scan(spark, layers.table_location(root, *layers.CLEAN_TABLE))
+    assert clean.filter("price = 9.0").count() == 2
+    assert 2 <= sum(dealt) <= 20
+
+
 def test_abandoned_carts_need_no_views(spark, sf_small):
     assert "In(event_type, [cart,purchase,remove_from_cart])" in plan_of(catalog.cart_abandonment(spark, sf_small))
     clean = catalog.clean_shop_event_keys(spark, sf_small)
