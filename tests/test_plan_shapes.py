@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 
 from shoplake import catalog
+from shoplake.operators import graph
 
 BATCH_QUERIES = [
     "clean_events", "raw_null_profile", "cleaning_audit", "user_daily", "product_daily", "monthly_summary",
@@ -66,3 +67,31 @@ def test_previous_rows_shuffle_the_events_once(spark, sf_small, name):
 def test_session_queries_shuffle_no_attributes(spark, sf_small):
     for query in (catalog.session_summary, catalog.product_transitions):
         assert "category_code" not in plan_of(query(spark, sf_small))
+
+
+def test_pagerank_iterations_leave_edges_in_place(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        shares = graph._dealt_out(spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0)], "src long, dst long, share double"), "src")
+        ranks = spark.createDataFrame([(1, False, 0.5), (2, False, 0.5)], "node long, sink boolean, rank double")
+        plan = plan_of(graph._next_ranks(ranks, shares, 2, 0.85)).split("InMemoryRelation")[0]
+    finally:
+        spark.conf.set(threshold, before)
+    # The line above the stored edges on the way up to the join is no shuffle.
+    above = plan[: plan.index("InMemoryTableScan")].splitlines()
+    assert "SortMergeJoin" in plan and "Exchange" not in "".join(above[-3:])
+
+
+def test_pagerank_computes_its_edges_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (2, 3, 1.0)], "src long, dst long, weight double")
+    assert graph.pagerank(edges.mapInArrow(counted, edges.schema)).count() == 3
+    assert rows.value == 3
