@@ -15,7 +15,7 @@ from shoplake.schema import ARRIVAL_SCHEMA
 from shoplake.sources import storage, tables
 from shoplake.sources.workspace import new_work_dir
 from shoplake.streaming import arrivals, clean_table, dedup, ingest, late_rows, reminders, windows
-from shoplake.streaming.source import arrival_stream
+from shoplake.streaming.source import arrival_stream, run_until_caught_up
 from tests.compare import assert_matches_sql
 
 PIECES = 4
@@ -210,3 +210,13 @@ def test_cart_reminders_at_the_edge(spark):
     found = reminders.read_cart_reminders(spark, f"{root}/out").selectExpr("user_id", "unix_seconds(reminder_time) AS due")
     start = int(at(0).timestamp())
     assert sorted((r.user_id, (r.due - start) // 60) for r in found.collect()) == [(2, 30), (4, 31), (5, 60)]
+
+
+def test_cart_reminders_keep_one_state_per_shard(spark, sf_small):
+    table, root = tables.event_arrivals(spark, sf_small), new_work_dir(spark, "test-reminder-shards")
+    table.coalesce(1).write.parquet(f"{root}/landing")
+    found = reminders.cart_reminders(arrival_stream(spark, f"{root}/landing"), shards=3)
+    query = run_until_caught_up(found.writeStream.format("parquet").option("path", f"{root}/out")
+                                .option("checkpointLocation", f"{root}/checkpoint"))
+    assert max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) == 3
+    assert_matches_sql(reminders.read_cart_reminders(spark, f"{root}/out"), reminders.CART_REMINDERS_SQL, sf_small)
