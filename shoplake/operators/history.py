@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.cleaning import CLEAN_EVENTS_CTE
+from shoplake.operators.key_bits import key_bits, key_hash, split_by_bits
 from shoplake.operators.sequence import (
     hour_bucket,
     order_key,
@@ -57,17 +58,23 @@ def product_price_history(clean: DataFrame) -> DataFrame:
 
 def product_attribute_history(clean: DataFrame) -> DataFrame:
     """Per product, versions of constant (brand, category code, category id):
-    valid_from, the attributes, valid_to and whether it is current."""
+    valid_from, the attributes, valid_to and whether it is current.
+
+    Most products never change: their only version starts with their first row.
+    Only the rows of the others are put in order."""
     timed = clean.filter(F.col("event_time").isNotNull()).select("product_id", "event_time", *ATTRIBUTES)
+    changing = timed.select("product_id", *ATTRIBUTES).distinct().groupBy("product_id").count().filter("count > 1")
+    steady, others = split_by_bits(timed, ["product_id"], key_bits(changing.select(key_hash(["product_id"]))))
+    only = steady.groupBy("product_id", *ATTRIBUTES).agg(F.min("event_time").alias("valid_from"))
     order_cols = ("event_time", *ATTRIBUTES)
-    runs = _runs(timed, order_cols, ATTRIBUTES)
+    runs = _runs(others, order_cols, ATTRIBUTES)
     versions = runs.select(
         "product_id",
         F.col("_run.event_time").alias("valid_from"),
         *[F.col(f"_run.{a}").alias(a) for a in ATTRIBUTES],
     ).distinct()
     closed = _close(versions, ("valid_from", *ATTRIBUTES))
-    return closed.select(
+    return closed.unionByName(only.withColumn("valid_to", F.lit(None).cast("timestamp"))).select(
         "product_id",
         "valid_from",
         *ATTRIBUTES,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake import catalog
-from shoplake.operators import cleaning, funnels
+from shoplake.operators import cleaning, funnels, history
 from shoplake.operators.key_bits import rows_with_keys, rows_without_keys
 from shoplake.plans import incremental, layers, maintenance
 from shoplake.schema import ARRIVAL_SCHEMA, RAW_SCHEMA
@@ -143,3 +143,18 @@ def test_abandoned_carts_need_no_views(spark, sf_small):
     clean = catalog.clean_shop_event_keys(spark, sf_small)
     assert funnels.cart_abandonment(clean).count() == clean.filter(
         "event_type = 'cart' and event_time is not null").select("user_id", "product_id").distinct().count()
+
+
+def test_only_changing_products_are_put_in_order(spark, monkeypatch):
+    rows = [(START + timedelta(minutes=i), p, "x" if p < 9 or i % 3 else None, "a.b", 1) for i in range(6) for p in range(10)]
+    clean = spark.createDataFrame(rows, "event_time timestamp, product_id long, brand string, category_code string, category_id long")
+    ordered, runs = [], history._runs
+
+    def counting(timed, *args):
+        ordered.append(timed.count())
+        return runs(timed, *args)
+
+    monkeypatch.setattr(history, "_runs", counting)
+    versions = history.product_attribute_history(clean).groupBy("product_id").agg(F.count("*").alias("n"), F.count_if("is_current").alias("now"))
+    assert {r.product_id: (r.n, r.now) for r in versions.collect()} == {p: (4 if p == 9 else 1, 1) for p in range(10)}
+    assert ordered == [6]
