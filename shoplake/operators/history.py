@@ -62,7 +62,8 @@ def product_attribute_history(clean: DataFrame) -> DataFrame:
 
     Most products never change: their only version starts with their first row.
     Only the rows of the others are put in order."""
-    timed = clean.filter(F.col("event_time").isNotNull()).select("product_id", "event_time", *ATTRIBUTES)
+    # The same filter as for ordered rows, so that Spark cleans the events once for all.
+    timed = clean.filter(F.col("event_time").isNotNull() & hour_bucket().isNotNull()).select("product_id", "event_time", *ATTRIBUTES)
     changing = timed.select("product_id", *ATTRIBUTES).distinct().groupBy("product_id").count().filter("count > 1")
     steady, others = split_by_bits(timed, ["product_id"], key_bits(changing.select(key_hash(["product_id"]))))
     only = steady.groupBy("product_id", *ATTRIBUTES).agg(F.min("event_time").alias("valid_from"))
