@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake import catalog
 from shoplake.operators import baskets, cleaning, graph, models, prices, sessions, sketches
+from shoplake.operators.best_scores import best_scores
 from shoplake.schema import RAW_SCHEMA
 from shoplake.sources import tables
 from tests.compare import assert_matches_sql
@@ -250,3 +251,30 @@ def test_recommendations_find_what_was_held_back(spark):
     assert not {(u, p) for u, ranks in recommended.items() for p in ranks.values()} & {(u, p) for u, p, e in rows if e == "purchase"}
     # A random choice of ten would find about a third.
     assert np.mean([held[u] in recommended[u].values() for u in held]) > 0.9
+
+
+def test_best_products_are_found_without_scoring_every_pair(spark):
+    # Made-up vectors: 600 users and 3,000 products, few of them long; one user's scores are all negative.
+    random = np.random.default_rng(5)
+    users = np.abs(random.normal(size=(600, 4))).astype("float32")
+    users[7] *= -1
+    products = (np.abs(random.normal(size=(3000, 4))) * random.pareto(3, size=(3000, 1))).astype("float32")
+    owned = [(u, int(i)) for u in range(0, 600, 3) for i in np.argsort(-(products @ users[u]))[: u // 20]]
+    table = lambda m: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id int, features array<float>").cache()
+
+    class Model:
+        userFactors, itemFactors, apart = table(users), table(products), []
+
+        def recommendForUserSubset(self, chosen, n):
+            self.apart += [r.u for r in chosen.collect()]
+            rows = [(u, [(int(i), float(products[i] @ users[u])) for i in np.argsort(-(products @ users[u]))[:n]]) for u in self.apart]
+            return spark.createDataFrame(rows, "u int, recommendations array<struct<i: int, rating: float>>")
+
+    model, found = Model(), collections.defaultdict(dict)
+    for r in best_scores(model, spark.createDataFrame(owned, "u int, i int"), 10).collect():
+        found[r.u][r.i] = r.score
+    assert model.apart == [7] and sum(map(len, found.values())) < 600 * 60
+    for u, vector in enumerate(users):
+        free = np.setdiff1d(np.arange(3000), [i for v, i in owned if v == u])
+        best = free[np.argsort(-(products[free] @ vector))[:10]]
+        assert all(abs(found[u][i] - products[i] @ vector) < 1e-4 for i in best)
